@@ -148,3 +148,27 @@ def publish_bookings_if_passing(spark, root, target_dir: str | None = None):
 
 def quality_branch(spark, root):
     return build_quality_branch(read_table(spark, root, "bookings"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+BOOKINGS_KPIS_MONTHLY_SQL = """
+SELECT date_trunc('month', check_in)::DATE AS check_in_month, count(*) AS total_bookings,
+       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_booking_value, sum(guests_count) AS total_guests
+FROM bookings WHERE status = 'confirmed' GROUP BY 1
+"""
+
+BOOKINGS_KPIS_BY_DIMENSION_SQL = """
+SELECT check_in AS check_in_date, guests_count, count(*) AS total_bookings, sum(total_amount) AS total_revenue,
+       avg(total_amount) AS avg_booking_value, sum(guests_count) AS total_guests
+FROM bookings WHERE status = 'confirmed' GROUP BY 1, 2
+"""
+
+BOOKINGS_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS num_bookings, sum(total_amount) AS total_amount FROM bookings GROUP BY status
+"""
+
+QUALITY_BRANCH_SQL = """
+SELECT count(*) AS bad_records, CASE WHEN count(*) > 100 THEN 'cleanup' ELSE 'publish' END AS branch
+FROM bookings WHERE status IS NULL OR check_out < check_in OR total_amount IS NULL
+"""

@@ -233,3 +233,15 @@ def profile_metrics(spark, root):
 
 def metric_violation_check(spark, root, metric="root_mean_squared_error", threshold=100.0, n=5, k=2):
     return build_metric_violation(profile_metrics(spark, root), metric, threshold, n, k)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+REGRESSION_METRICS_SQL = """
+SELECT model_id, count(*) AS n, max(abs(prediction - fare_amount)) AS max_error,
+       avg(power(prediction - fare_amount, 2)) AS mean_squared_error,
+       sqrt(avg(power(prediction - fare_amount, 2))) AS root_mean_squared_error,
+       avg(abs(prediction - fare_amount)) AS mean_absolute_error,
+       sum(power(prediction - fare_amount + 1, 2)) AS squared_diff_plus_one
+FROM inference_log WHERE prediction IS NOT NULL AND fare_amount IS NOT NULL GROUP BY model_id
+"""

@@ -612,3 +612,25 @@ def event_log_import(spark: SparkSession, root: str, cut=None, pipeline_id: str
     target = log.filter(F.col("timestamp") < F.lit(cut)).select(*IMPORT_COLUMNS)
     source = log.filter(F.col("origin.pipeline_id") == pipeline_id).select(*IMPORT_COLUMNS)
     return import_event_log(target, source)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+CREATED_RUNS_SQL = """
+WITH cu AS (
+  SELECT DISTINCT id, origin.pipeline_id AS pipeline_id, origin.update_id AS pipeline_run_id, timestamp,
+         origin.maintenance_id AS maintenance_id, details
+  FROM event_log WHERE event_type = 'create_update'),
+firsts AS (
+  SELECT pipeline_id, pipeline_run_id,
+         arg_min(struct_pack(timestamp := timestamp, details := details, maintenance_id := maintenance_id),
+                 struct_pack(t := timestamp, i := id)) AS r
+  FROM cu GROUP BY 1, 2)
+SELECT pipeline_id, pipeline_run_id, r.timestamp AS create_time,
+       TRY_CAST(json_extract(TRY_CAST(r.details AS JSON), '$.create_update.explore_only') AS BOOLEAN) AS explore_only,
+       r.maintenance_id AS maintenance_id,
+       (TRY_CAST(json_extract(TRY_CAST(r.details AS JSON), '$.create_update.explore_only') AS BOOLEAN)
+          OR r.maintenance_id IS NOT NULL) AS is_internal_run,
+       json_extract_string(TRY_CAST(r.details AS JSON), '$.create_update.cause') AS cause
+FROM firsts
+"""

@@ -44,7 +44,7 @@ def build_above_average_returns(lineitem: DataFrame, orders: DataFrame, customer
     ctr = ctr.withColumn("avg_ctr", F.avg("ctr").over(Window.partitionBy("l_suppkey")))
     hits = ctr.filter(F.col("ctr") > F.col("avg_ctr") * 1.2).select("o_custkey").distinct()
     res = customer.select("c_custkey", "c_name").join(hits, customer.c_custkey == hits.o_custkey, "left_semi")
-    return res.orderBy("c_custkey").limit(100)
+    return res.distinct().orderBy("c_custkey", "c_name").limit(100)
 
 
 WEEKDAYS = ["sun", "mon", "tue", "wed", "thu", "fri", "sat"]
@@ -143,3 +143,36 @@ def orders_snapshot_scd2(spark, root, t1="2026-12-01 00:00:00", t2="2026-12-02 0
 
 def referential_orphans(spark, root):
     return build_referential_orphans(read_table(spark, root, "orders"), read_table(spark, root, "customer"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+CUSTOMER_ORDERS_SQL = """
+SELECT c_custkey, c_name, count(o_orderkey) AS order_count, coalesce(sum(o_totalprice), 0) AS total_amount,
+       avg(o_totalprice) AS avg_amount
+FROM customer LEFT JOIN orders ON o_custkey = c_custkey GROUP BY c_custkey, c_name
+"""
+
+CUSTOMERS_WITH_NATION_SQL = """
+SELECT c_custkey, c_name, n_nationkey, n_name FROM customer, nation WHERE n_regionkey = 0
+"""
+
+ORDERS_PRIORITY_SUMMARY_SQL = """
+SELECT o_orderpriority, count(*) AS order_count, sum(o_totalprice) AS total_price FROM orders GROUP BY 1
+"""
+
+REFERENTIAL_ORPHANS_SQL = """
+SELECT o_orderkey, o_custkey FROM orders
+WHERE o_custkey IS NOT NULL AND o_custkey NOT IN (SELECT c_custkey FROM customer)
+"""
+
+ABOVE_AVERAGE_RETURNS_SQL = """
+WITH y AS (SELECT year(min(l_shipdate)) AS yr FROM lineitem),
+ctr AS (
+  SELECT o_custkey, l_suppkey, sum(l_extendedprice) AS ctr
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey, y
+  WHERE l_returnflag = 'R' AND year(l_shipdate) = y.yr GROUP BY 1, 2)
+SELECT DISTINCT c_custkey, c_name FROM ctr c1 JOIN customer ON c_custkey = c1.o_custkey
+WHERE c1.ctr > (SELECT avg(ctr) * 1.2 FROM ctr c2 WHERE c2.l_suppkey = c1.l_suppkey)
+ORDER BY c_custkey LIMIT 100
+"""
