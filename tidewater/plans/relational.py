@@ -42,7 +42,7 @@ def build_above_average_returns(lineitem: DataFrame, orders: DataFrame, customer
     ro = returns.join(orders.select("o_orderkey", "o_custkey"), returns.l_orderkey == orders.o_orderkey)
     ctr = ro.groupBy("o_custkey", "l_suppkey").agg(F.sum("l_extendedprice").alias("ctr"))
     ctr = ctr.withColumn("avg_ctr", F.avg("ctr").over(Window.partitionBy("l_suppkey")))
-    hits = ctr.filter(F.col("ctr") > F.col("avg_ctr") * 1.2).select("o_custkey").distinct()
+    hits = ctr.filter(F.col("l_suppkey").isNotNull() & (F.col("ctr") > F.col("avg_ctr") * 1.2)).select("o_custkey").distinct()
     res = customer.select("c_custkey", "c_name").join(hits, customer.c_custkey == hits.o_custkey, "left_semi")
     return res.distinct().orderBy("c_custkey", "c_name").limit(100)
 
