@@ -221,12 +221,20 @@ RUN_STATUS_COLUMNS = ["pipeline_run_link", "latest_state", "state_color", "lates
 TERMINAL_RUN_STATES = ["COMPLETED", "CANCELED", "FAILED"]
 
 
+def event_order() -> Column:
+    """Order of events inside a run: sequence number, then time and id to break rare ties.
+
+    Null when the sequence number is null, so such rows never supply a latest value.
+    """
+    return F.when(F.col("seq_num").isNotNull(), F.struct("seq_num", "event_timestamp", "id"))
+
+
 def run_status_updates(bronze_full: DataFrame) -> DataFrame:
     """Per-event column values feeding the run-status table (null = no update for that column)."""
     ts = F.col("event_timestamp")
     state = F.col("d.update_progress.state")
     return bronze_full.filter(F.col("event_type").isin("create_update", "update_progress")).select(
-        *RUN_KEYS, "seq_num", "pipeline_run_link",
+        *RUN_KEYS, event_order().alias("seq_order"), "pipeline_run_link",
         state.alias("latest_state"),
         ev.run_state_colour(state).alias("state_color"),
         ev.run_state_level(state).alias("latest_state_level"),
@@ -243,7 +251,7 @@ def run_status_updates(bronze_full: DataFrame) -> DataFrame:
 
 def build_run_status(bronze_full: DataFrame) -> DataFrame:
     """Latest status per standard run; each column from the highest-sequence row where it is set."""
-    return latest_non_null(run_status_updates(bronze_full), RUN_KEYS, "seq_num", RUN_STATUS_COLUMNS)
+    return latest_non_null(run_status_updates(bronze_full), RUN_KEYS, "seq_order", RUN_STATUS_COLUMNS)
 
 
 def build_status_summary(run_status: DataFrame, errors: DataFrame, warnings: DataFrame) -> DataFrame:
@@ -307,18 +315,23 @@ TABLE_STATUS_COLUMNS = ["latest_state", "state_color", "latest_state_level", "la
                         "latest_error_code", "updated_at"]
 
 
-def build_table_status_per_run(bronze_full: DataFrame) -> DataFrame:
-    """Latest flow state of each table in each run, by sequence number; errors only from error rows."""
+def table_status_updates(bronze_full: DataFrame) -> DataFrame:
+    """Per flow-progress event, the column values feeding the table-status table."""
     status = F.col("d.flow_progress.status")
-    upd = bronze_full.filter((F.col("event_type") == "flow_progress") & F.col("table_name").isNotNull()).select(
-        *RUN_KEYS, "table_name", "seq_num",
+    return bronze_full.filter((F.col("event_type") == "flow_progress") & F.col("table_name").isNotNull()).select(
+        *RUN_KEYS, "table_name", event_order().alias("seq_order"),
         status.alias("latest_state"),
         ev.flow_state_colour(status).alias("state_color"),
         ev.flow_state_level(status).alias("latest_state_level"),
         F.when(F.col("is_error"), F.col("error_message")).alias("latest_error_message"),
         F.when(F.col("is_error"), F.col("error_code")).alias("latest_error_code"),
         F.when(status.isNotNull(), F.col("event_timestamp")).alias("updated_at"))
-    return latest_non_null(upd, [*RUN_KEYS, "table_name"], "seq_num", TABLE_STATUS_COLUMNS)
+
+
+def build_table_status_per_run(bronze_full: DataFrame) -> DataFrame:
+    """Latest flow state of each table in each run, by sequence number; errors only from error rows."""
+    return latest_non_null(table_status_updates(bronze_full), [*RUN_KEYS, "table_name"], "seq_order",
+                           TABLE_STATUS_COLUMNS)
 
 
 def _latest_run_per_table(per_run: DataFrame) -> DataFrame:
