@@ -184,9 +184,13 @@ class EventLogBatch:
                 upd = latest_updates(obs.table_status_updates(bronze), keys, "seq_order", obs.TABLE_STATUS_COLUMNS)
                 self.keyed("table_status_per_run").upsert(upd, batch_id,
                                                           merge_latest(keys, obs.TABLE_STATUS_COLUMNS))
+            self.after_batch(bronze, batch_id)
         finally:
             bronze.unpersist()
 
+    def after_batch(self, bronze: DataFrame, batch_id: int) -> None:
+        """Hook for work on the batch's bronze rows once every table is updated (none here)."""
+
 
 def created_runs_view(runs_state: DataFrame) -> DataFrame:
     """The created-runs table from the keyed runs state."""
@@ -205,10 +209,11 @@ def flow_targets_view(flows_state: DataFrame, registry: DataFrame) -> DataFrame:
 
 def run_event_log_pipeline(spark: SparkSession, log_folder: str, registry: DataFrame, tables: EventLogTables,
                            pattern: str = "*.parquet", outputs: tuple[str, ...] = ALL_OUTPUTS,
-                           max_files_per_trigger: int | None = None) -> EventLogTables:
+                           max_files_per_trigger: int | None = None,
+                           handler: EventLogBatch | None = None) -> EventLogTables:
     """Process every event-log file not yet seen by this pipeline's checkpoint, then stop."""
     stream = event_log_stream(spark, log_folder, pattern, max_files_per_trigger)
-    handler = EventLogBatch(spark, tables, registry, outputs)
+    handler = handler or EventLogBatch(spark, tables, registry, outputs)
     run_available_now(stream.writeStream.foreachBatch(handler), tables.checkpoint, "event_log_pipeline")
     return tables
 
