@@ -100,3 +100,8 @@ def test_restart_late_rows_and_copies(spark, sf_dir, batch_tables):
     so.run_event_log_pipeline(spark, src, reg, t)
     check_tables(spark, t, batch_tables)
     tagged.unpersist()
+
+
+def test_status_summary_from_silver_equals_batch(spark, sf_dir):
+    got = so.status_summary(spark, sf_dir)
+    assert rows(got) == rows(obs.status_summary(spark, sf_dir))

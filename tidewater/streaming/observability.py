@@ -285,3 +285,15 @@ def run_status(spark: SparkSession, root: str) -> DataFrame:
 
 def table_status_per_run(spark: SparkSession, root: str) -> DataFrame:
     return read_table_status_per_run(spark, run_over_folder(spark, root, ("runs", "flows", "table_status_per_run")))
+
+
+def status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gold pipeline summary recomputed from the keyed run-status table (silver), errors and warnings.
+
+    The silver table is upserted per micro-batch with the changed runs of that batch; the gold
+    table is a small keyed aggregation over it, recomputed after each run.
+    """
+    t = run_over_folder(spark, root, ("runs", "flows", "errors", "warnings", "run_status"))
+    return obs.build_status_summary(read_run_status(spark, t),
+                                    read_appended_table(spark, t, "errors", obs.ERROR_COLUMNS),
+                                    read_appended_table(spark, t, "warnings", obs.WARNING_COLUMNS))
