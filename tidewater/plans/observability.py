@@ -56,7 +56,9 @@ def prepare_events(log: DataFrame, event_types: list[str] | None = None, dedupe:
     """Flatten the fields the jobs read, parse details once, drop repeated ids.
 
     The event-type filter and the projection reach the parquet scan; deduplication then
-    shuffles only the needed columns of the needed rows.
+    shuffles only the needed columns of the needed rows.  A repeated id is a repeated event,
+    so it always carries the same event type: deduplicating on (id, event_type) counts each id
+    once and lets a later event-type filter move below the deduplication into the scan.
     """
     src = log
     if event_types is not None:
@@ -77,7 +79,7 @@ def prepare_events(log: DataFrame, event_types: list[str] | None = None, dedupe:
         ev.has_exceptions(F.col("error")).alias("has_exceptions"),
     )
     if dedupe:
-        flat = flat.dropDuplicates(["id"])
+        flat = flat.dropDuplicates(["id", "event_type"])
     parsed = ev.parse_details(F.col("details"))
     return (flat.withColumn("d", parsed)
             .withColumn("details_valid", ev.valid_details(F.col("d")))
@@ -177,10 +179,14 @@ def bronze_columns(bronze_full: DataFrame) -> DataFrame:
 
 
 def build_bronze_from_log(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """The full bronze chain from a raw event log and the registry."""
+    """The full bronze chain from a raw event log and the registry.
+
+    Runs and flow targets are min/max-by aggregates, which a repeated event cannot change, so
+    they read only their own event types straight from the scan without a deduplication pass.
+    """
     events = prepare_events(log, ev.BRONZE_EVENT_TYPES)
-    runs = build_standard_runs(build_created_runs(events))
-    flows = build_flow_targets(events, registry)
+    runs = build_standard_runs(build_created_runs(prepare_events(log, ["create_update"], dedupe=False)))
+    flows = build_flow_targets(prepare_events(log, ["flow_definition"], dedupe=False), registry)
     return build_bronze_full(events, runs, flows, registry)
 
 
@@ -514,7 +520,7 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def created_runs(spark: SparkSession, root: str) -> DataFrame:
-    events = prepare_events(read_table(spark, root, "event_log"), ["create_update"])
+    events = prepare_events(read_table(spark, root, "event_log"), ["create_update"], dedupe=False)
     return build_created_runs(events)
 
 
@@ -523,7 +529,7 @@ def standard_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_targets(spark: SparkSession, root: str) -> DataFrame:
-    events = prepare_events(read_table(spark, root, "event_log"), ["flow_definition"])
+    events = prepare_events(read_table(spark, root, "event_log"), ["flow_definition"], dedupe=False)
     return build_flow_targets(events, read_table(spark, root, "pipeline_registry"))
 
 
