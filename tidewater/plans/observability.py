@@ -653,3 +653,76 @@ SELECT pipeline_id, pipeline_run_id, r.timestamp AS create_time,
        json_extract_string(TRY_CAST(r.details AS JSON), '$.create_update.cause') AS cause
 FROM firsts
 """
+
+STANDARD_RUNS_SQL = f"""
+SELECT pipeline_id, pipeline_run_id, create_time
+FROM ({CREATED_RUNS_SQL}) created
+WHERE NOT is_internal_run
+"""
+
+# Bronze rows: distinct events of the bronze types whose run is a standard run, with the table
+# name taken from the origin, the CDC snapshot or the flow's target (in that order).
+EVENT_LOGS_BRONZE_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT id, sequence.data_plane_id.seq_no AS seq_num, origin.pipeline_id AS pipeline_id,
+         origin.update_id AS pipeline_run_id, origin.table_name AS origin_table, origin.dataset_name AS origin_dataset,
+         origin.flow_name AS flow_name, origin.batch_id AS batch_id, timestamp AS event_timestamp, message, level,
+         error.exceptions[1].message AS error_message, event_type, details
+  FROM event_log
+  WHERE event_type IN ('create_update', 'update_progress', 'flow_definition', 'dataset_definition',
+                       'flow_progress', 'operation_progress')),
+fd AS (
+  SELECT DISTINCT id, origin.pipeline_id AS pipeline_id, origin.update_id AS pipeline_run_id,
+         origin.flow_name AS flow_name, sequence.data_plane_id.seq_no AS seq_num, timestamp AS ts,
+         json_extract_string(TRY_CAST(details AS JSON), '$.flow_definition.output_dataset') AS target
+  FROM event_log
+  WHERE event_type = 'flow_definition' AND TRY_CAST(details AS JSON) IS NOT NULL),
+flows AS (
+  SELECT fd.pipeline_id, pipeline_run_id, flow_name,
+         CASE WHEN target IS NULL THEN NULL
+              WHEN contains(target, '.') OR r.default_catalog IS NULL THEN target
+              ELSE r.default_catalog || '.' || r.default_schema || '.' || target END AS flow_table
+  FROM (SELECT pipeline_id, pipeline_run_id, flow_name,
+               arg_max(target, struct_pack(s := seq_num, t := ts)) AS target
+        FROM fd GROUP BY 1, 2, 3) fd
+  LEFT JOIN pipeline_registry r ON r.pipeline_id = fd.pipeline_id),
+std AS ({STANDARD_RUNS_SQL})
+SELECT ev.id, ev.seq_num, ev.pipeline_id, ev.pipeline_run_id,
+       '<a href="/pipelines/' || ev.pipeline_id || '/updates/' || ev.pipeline_run_id || '">'
+         || ev.pipeline_run_id || '</a>' AS pipeline_run_link,
+       coalesce(
+         CASE WHEN origin_table IS NULL THEN NULL
+              WHEN contains(origin_table, '.') OR r.default_catalog IS NULL THEN origin_table
+              ELSE r.default_catalog || '.' || r.default_schema || '.' || origin_table END,
+         CASE WHEN origin_dataset IS NULL THEN NULL
+              WHEN contains(origin_dataset, '.') OR r.default_catalog IS NULL THEN origin_dataset
+              ELSE r.default_catalog || '.' || r.default_schema || '.' || origin_dataset END,
+         json_extract_string(TRY_CAST(details AS JSON), '$.operation_progress.cdc_snapshot.table_name'),
+         flows.flow_table) AS table_name,
+       ev.flow_name, batch_id, event_timestamp, message, level, error_message,
+       regexp_extract(error_message, '^\\[([a-zA-Z.:0-9_]+)\\]', 1) AS error_code, event_type, details
+FROM ev
+JOIN std ON std.pipeline_id = ev.pipeline_id AND std.pipeline_run_id = ev.pipeline_run_id
+LEFT JOIN pipeline_registry r ON r.pipeline_id = ev.pipeline_id
+LEFT JOIN flows ON flows.pipeline_id = ev.pipeline_id AND flows.pipeline_run_id = ev.pipeline_run_id
+               AND flows.flow_name = ev.flow_name
+"""
+
+# Error rows of bronze: exceptions present or level exactly 'ERROR'.
+EVENTS_ERRORS_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+exc AS (SELECT DISTINCT id FROM event_log WHERE len(error.exceptions) > 0)
+SELECT id, pipeline_id, pipeline_run_id, pipeline_run_link, table_name, flow_name, event_timestamp, message,
+       level, error_message, error_code
+FROM b
+WHERE level = 'ERROR' OR id IN (SELECT id FROM exc)
+"""
+
+HOURLY_ERROR_RATE_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+exc AS (SELECT DISTINCT id FROM event_log WHERE len(error.exceptions) > 0)
+SELECT pipeline_id, date_trunc('hour', event_timestamp) AS hour,
+       count(*) FILTER (WHERE level = 'ERROR' OR id IN (SELECT id FROM exc)) AS num_errors
+FROM b
+GROUP BY 1, 2
+"""
