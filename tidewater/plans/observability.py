@@ -726,3 +726,119 @@ SELECT pipeline_id, date_trunc('hour', event_timestamp) AS hour,
 FROM b
 GROUP BY 1, 2
 """
+
+# Latest value per run and column: the highest (sequence, time, id) among rows where the value
+# is set; state colour and level are set on every row.
+RUN_STATUS_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+u AS (
+  SELECT pipeline_id, pipeline_run_id, pipeline_run_link, event_type, event_timestamp AS ts, error_message,
+         error_code, struct_pack(s := seq_num, t := event_timestamp, i := id) AS o,
+         json_extract_string(TRY_CAST(details AS JSON), '$.update_progress.state') AS st
+  FROM b WHERE event_type IN ('create_update', 'update_progress') AND seq_num IS NOT NULL),
+v AS (
+  SELECT *,
+         CASE st WHEN 'FAILED' THEN 'red' WHEN 'COMPLETED' THEN 'green' WHEN 'RUNNING' THEN 'blue'
+                 WHEN 'CANCELED' THEN 'gray' ELSE 'black' END AS color,
+         CASE st WHEN 'FAILED' THEN 100 WHEN 'CANCELED' THEN 11 WHEN 'COMPLETED' THEN 10 WHEN 'STOPPING' THEN 8
+                 WHEN 'RUNNING' THEN 7 WHEN 'SETTING_UP_TABLES' THEN 6 WHEN 'RESETTING' THEN 5
+                 WHEN 'INITIALIZING' THEN 4 WHEN 'WAITING_FOR_RESOURCES' THEN 3 WHEN 'QUEUED' THEN 2
+                 WHEN 'CREATED' THEN 1 ELSE 0 END AS lvl
+  FROM u)
+SELECT pipeline_id, pipeline_run_id,
+       arg_max(pipeline_run_link, o) FILTER (WHERE pipeline_run_link IS NOT NULL) AS pipeline_run_link,
+       arg_max(st, o) FILTER (WHERE st IS NOT NULL) AS latest_state,
+       arg_max(color, o) AS state_color,
+       arg_max(lvl, o) AS latest_state_level,
+       arg_max(ts, o) FILTER (WHERE event_type = 'create_update' AND ts IS NOT NULL) AS create_time,
+       arg_max(ts, o) FILTER (WHERE st = 'WAITING_FOR_RESOURCES' AND ts IS NOT NULL) AS queued_time,
+       arg_max(ts, o) FILTER (WHERE st = 'INITIALIZING' AND ts IS NOT NULL) AS initialization_start_time,
+       arg_max(ts, o) FILTER (WHERE st = 'RUNNING' AND ts IS NOT NULL) AS running_start_time,
+       arg_max(ts, o) FILTER (WHERE st IN ('COMPLETED', 'CANCELED', 'FAILED') AND ts IS NOT NULL) AS end_time,
+       CASE WHEN count(*) FILTER (WHERE st IN ('COMPLETED', 'CANCELED', 'FAILED')) > 0 THEN true END
+         AS is_complete,
+       arg_max(error_message, o) FILTER (WHERE error_message IS NOT NULL) AS latest_error_message,
+       arg_max(error_code, o) FILTER (WHERE error_code IS NOT NULL) AS latest_error_code,
+       arg_max(ts, o) FILTER (WHERE ts IS NOT NULL) AS updated_at
+FROM v GROUP BY 1, 2
+"""
+
+TABLE_STATUS_PER_RUN_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+exc AS (SELECT DISTINCT id FROM event_log WHERE len(error.exceptions) > 0),
+u AS (
+  SELECT pipeline_id, pipeline_run_id, table_name, event_timestamp AS ts, error_message, error_code,
+         (level = 'ERROR' OR id IN (SELECT id FROM exc)) AS is_error,
+         struct_pack(s := seq_num, t := event_timestamp, i := id) AS o,
+         json_extract_string(TRY_CAST(details AS JSON), '$.flow_progress.status') AS st
+  FROM b WHERE event_type = 'flow_progress' AND table_name IS NOT NULL AND seq_num IS NOT NULL),
+v AS (
+  SELECT *,
+         CASE WHEN st = 'FAILED' THEN 'red' WHEN st = 'COMPLETED' THEN 'green' WHEN st = 'RUNNING' THEN 'blue'
+              WHEN st IN ('STOPPED', 'SKIPPED', 'EXCLUDED', 'IDLE') THEN 'gray' ELSE 'black' END AS color,
+         CASE WHEN st = 'FAILED' THEN 100 WHEN st IN ('COMPLETED', 'STOPPED', 'SKIPPED', 'EXCLUDED', 'IDLE') THEN 10
+              WHEN st = 'RUNNING' THEN 7 WHEN st IN ('QUEUED', 'STARTING') THEN 2 ELSE 0 END AS lvl
+  FROM u)
+SELECT pipeline_id, pipeline_run_id, table_name,
+       arg_max(st, o) FILTER (WHERE st IS NOT NULL) AS latest_state,
+       arg_max(color, o) AS state_color,
+       arg_max(lvl, o) AS latest_state_level,
+       arg_max(error_message, o) FILTER (WHERE is_error AND error_message IS NOT NULL) AS latest_error_message,
+       arg_max(error_code, o) FILTER (WHERE is_error AND error_code IS NOT NULL) AS latest_error_code,
+       arg_max(ts, o) FILTER (WHERE st IS NOT NULL AND ts IS NOT NULL) AS updated_at
+FROM v GROUP BY 1, 2, 3
+"""
+
+EVENTS_TABLE_METRICS_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+x AS (SELECT *, TRY_CAST(details AS JSON) AS j FROM b
+      WHERE event_type = 'flow_progress' AND table_name IS NOT NULL),
+m AS (
+  SELECT id, pipeline_id, pipeline_run_id, flow_name, table_name, event_timestamp, j,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS num_output_rows,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.backlog_bytes') AS BIGINT) AS backlog_bytes,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.backlog_records') AS BIGINT) AS backlog_records,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.backlog_files') AS BIGINT) AS backlog_files,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.backlog_seconds') AS BIGINT) AS backlog_seconds,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.executor_time_ms') AS BIGINT) AS executor_time_ms,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.executor_cpu_time_ms') AS BIGINT)
+           AS executor_cpu_time_ms,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.num_upserted_rows') AS BIGINT) AS num_upserted_rows,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.num_deleted_rows') AS BIGINT) AS num_deleted_rows,
+         TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.num_output_bytes') AS BIGINT) AS num_output_bytes
+  FROM x
+  WHERE j IS NOT NULL AND (json_extract_string(j, '$.flow_progress.metrics') IS NOT NULL
+                           OR json_extract_string(j, '$.flow_progress.streaming_metrics') IS NOT NULL
+                           OR json_extract_string(j, '$.flow_progress.data_quality') IS NOT NULL))
+SELECT id, pipeline_id, pipeline_run_id, flow_name, table_name, event_timestamp, num_output_rows, backlog_bytes,
+       backlog_records, backlog_files, backlog_seconds, executor_time_ms, executor_cpu_time_ms, num_upserted_rows,
+       num_deleted_rows, num_output_bytes,
+       CASE WHEN num_output_rows IS NULL AND num_upserted_rows IS NULL AND num_deleted_rows IS NULL THEN NULL
+            ELSE coalesce(num_output_rows, 0) + coalesce(num_upserted_rows, 0) + coalesce(num_deleted_rows, 0)
+       END AS num_written_rows,
+       TRY_CAST(json_extract_string(j, '$.flow_progress.streaming_metrics.event_time.min') AS TIMESTAMPTZ)
+         AS min_event_time,
+       TRY_CAST(json_extract_string(j, '$.flow_progress.streaming_metrics.event_time.max') AS TIMESTAMPTZ)
+         AS max_event_time,
+       TRY_CAST(json_extract_string(j, '$.flow_progress.data_quality.dropped_records') AS BIGINT)
+         AS num_expectation_dropped_records
+FROM m
+"""
+
+EXPECTATION_CHECKS_SQL = f"""
+WITH b AS ({EVENT_LOGS_BRONZE_SQL}),
+x AS (SELECT id, pipeline_id, pipeline_run_id, table_name, flow_name, event_timestamp,
+             TRY_CAST(details AS JSON) AS j
+      FROM b WHERE event_type = 'flow_progress'),
+e AS (SELECT id, pipeline_id, pipeline_run_id, table_name, flow_name, event_timestamp,
+             unnest(from_json(json_extract(j, '$.flow_progress.data_quality.expectations'),
+                    '[{{"name": "VARCHAR", "dataset": "VARCHAR", "passed_records": "BIGINT",
+                       "failed_records": "BIGINT"}}]')) AS r
+      FROM x WHERE json_extract_string(j, '$.flow_progress.data_quality') IS NOT NULL),
+c AS (SELECT *, coalesce(r.passed_records, 0) AS num_passed, coalesce(r.failed_records, 0) AS num_failed FROM e)
+SELECT id, pipeline_id, pipeline_run_id, table_name, flow_name, event_timestamp, r.name AS expectation_name,
+       r.dataset AS expectation_dataset, num_passed, num_failed,
+       CASE WHEN num_failed + num_passed = 0 THEN NULL
+            ELSE 100.0 * num_failed / (num_failed + num_passed) END AS failure_pct
+FROM c
+"""
