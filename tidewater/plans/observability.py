@@ -842,3 +842,77 @@ SELECT id, pipeline_id, pipeline_run_id, table_name, flow_name, event_timestamp,
             ELSE 100.0 * num_failed / (num_failed + num_passed) END AS failure_pct
 FROM c
 """
+
+TABLE_STATUS_SQL = f"""
+WITH ps AS ({TABLE_STATUS_PER_RUN_SQL}),
+m AS ({EVENTS_TABLE_METRICS_SQL}),
+er AS ({EVENTS_ERRORS_SQL}),
+latest AS (
+  SELECT pipeline_id, table_name, pipeline_run_id AS latest_pipeline_run_id, latest_state, latest_state_level
+  FROM ps
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id, table_name
+                             ORDER BY updated_at DESC NULLS LAST, pipeline_run_id DESC) = 1),
+ch AS (SELECT pipeline_id, table_name, max(event_timestamp) AS last_change_time
+       FROM m WHERE num_written_rows > 0 GROUP BY 1, 2),
+le AS (
+  SELECT pipeline_id, table_name, event_timestamp AS last_error_time, error_message AS last_error_message
+  FROM er WHERE table_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id, table_name
+                             ORDER BY event_timestamp DESC NULLS LAST, id DESC) = 1),
+w AS (SELECT pipeline_id, table_name, pipeline_run_id, sum(num_written_rows) AS s FROM m GROUP BY 1, 2, 3)
+SELECT l.pipeline_id, l.table_name, l.latest_pipeline_run_id, l.latest_state, l.latest_state_level,
+       ch.last_change_time, le.last_error_time, le.last_error_message,
+       CAST(w.s AS BIGINT) AS latest_run_num_written_rows
+FROM latest l
+LEFT JOIN ch ON ch.pipeline_id = l.pipeline_id AND ch.table_name = l.table_name
+LEFT JOIN le ON le.pipeline_id = l.pipeline_id AND le.table_name = l.table_name
+LEFT JOIN w ON w.pipeline_id = l.pipeline_id AND w.table_name = l.table_name
+           AND w.pipeline_run_id = l.latest_pipeline_run_id
+"""
+
+STATUS_SUMMARY_SQL = f"""
+WITH rs AS ({RUN_STATUS_SQL}),
+er AS ({EVENTS_ERRORS_SQL}),
+wa AS (SELECT pipeline_id, pipeline_run_id FROM ({EVENT_LOGS_BRONZE_SQL}) b WHERE level = 'WARN'),
+latest AS (
+  SELECT pipeline_id, pipeline_run_id, latest_state, create_time, end_time FROM rs
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY create_time DESC NULLS LAST,
+                             updated_at DESC NULLS LAST, pipeline_run_id DESC) = 1),
+comp AS (
+  SELECT pipeline_id, pipeline_run_id, end_time FROM rs WHERE latest_state = 'COMPLETED'
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY end_time DESC NULLS LAST, pipeline_run_id DESC) = 1),
+fail AS (
+  SELECT pipeline_id, pipeline_run_id, end_time, latest_error_message FROM rs WHERE latest_state = 'FAILED'
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY end_time DESC NULLS LAST, pipeline_run_id DESC) = 1),
+ne AS (SELECT pipeline_id, pipeline_run_id, count(*) AS n FROM er GROUP BY 1, 2),
+nw AS (SELECT pipeline_id, pipeline_run_id, count(*) AS n FROM wa GROUP BY 1, 2)
+SELECT l.pipeline_id, l.pipeline_run_id AS latest_pipeline_run_id, l.latest_state,
+       l.create_time AS latest_create_time, l.end_time AS latest_end_time,
+       c.pipeline_run_id AS last_completed_run_id, c.end_time AS last_completed_end_time,
+       f.pipeline_run_id AS last_failed_run_id, f.end_time AS last_failed_end_time,
+       f.latest_error_message AS last_failed_error_message,
+       CAST(coalesce(ne.n, 0) AS BIGINT) AS latest_pipeline_run_num_errors,
+       CAST(coalesce(nw.n, 0) AS BIGINT) AS latest_pipeline_run_num_warnings
+FROM latest l
+LEFT JOIN comp c ON c.pipeline_id = l.pipeline_id
+LEFT JOIN fail f ON f.pipeline_id = l.pipeline_id
+LEFT JOIN ne ON ne.pipeline_id = l.pipeline_id AND ne.pipeline_run_id = l.pipeline_run_id
+LEFT JOIN nw ON nw.pipeline_id = l.pipeline_id AND nw.pipeline_run_id = l.pipeline_run_id
+"""
+
+MONITORED_TABLES_SQL = f"""
+SELECT DISTINCT pipeline_id, table_name FROM ({EVENT_LOGS_BRONZE_SQL}) b WHERE table_name IS NOT NULL
+"""
+
+STATUS_COLOUR_LEVELS_SQL = f"""
+SELECT latest_state,
+       CASE latest_state WHEN 'FAILED' THEN 'red' WHEN 'COMPLETED' THEN 'green' WHEN 'RUNNING' THEN 'blue'
+                         WHEN 'CANCELED' THEN 'gray' ELSE 'black' END AS state_color,
+       CASE latest_state WHEN 'FAILED' THEN 100 WHEN 'CANCELED' THEN 11 WHEN 'COMPLETED' THEN 10
+                         WHEN 'STOPPING' THEN 8 WHEN 'RUNNING' THEN 7 WHEN 'SETTING_UP_TABLES' THEN 6
+                         WHEN 'RESETTING' THEN 5 WHEN 'INITIALIZING' THEN 4 WHEN 'WAITING_FOR_RESOURCES' THEN 3
+                         WHEN 'QUEUED' THEN 2 WHEN 'CREATED' THEN 1 ELSE 0 END AS latest_state_level,
+       count(*) AS num_runs
+FROM ({RUN_STATUS_SQL}) rs
+GROUP BY latest_state
+"""
