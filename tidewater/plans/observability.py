@@ -916,3 +916,58 @@ SELECT latest_state,
 FROM ({RUN_STATUS_SQL}) rs
 GROUP BY latest_state
 """
+
+CDC_TABLE_STATUS_SQL = f"""
+WITH ps AS ({TABLE_STATUS_PER_RUN_SQL}),
+m AS (SELECT *, CASE WHEN flow_name LIKE '%\\_snapshot\\_flow' ESCAPE '\\' THEN 'snapshot'
+                     WHEN flow_name LIKE '%\\_cdc\\_flow' ESCAPE '\\' THEN 'cdc' END AS flow_type
+      FROM ({EVENTS_TABLE_METRICS_SQL}) x WHERE NOT suffix(table_name, '_staging_table')),
+latest AS (
+  SELECT pipeline_id, table_name, pipeline_run_id AS latest_pipeline_run_id, latest_state
+  FROM ps
+  WHERE NOT suffix(table_name, '_staging_table')
+    AND pipeline_id IN (SELECT pipeline_id FROM pipeline_registry WHERE pipeline_type IN ('gateway', 'ingestion'))
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id, table_name
+                             ORDER BY updated_at DESC NULLS LAST, pipeline_run_id DESC) = 1),
+t AS (SELECT pipeline_id, table_name,
+             max(event_timestamp) FILTER (WHERE num_written_rows > 0 AND flow_type = 'snapshot') AS snap_t,
+             max(event_timestamp) FILTER (WHERE num_written_rows > 0 AND flow_type = 'cdc') AS cdc_t
+      FROM m GROUP BY 1, 2),
+r AS (SELECT pipeline_id, table_name, pipeline_run_id,
+             sum(num_written_rows) FILTER (WHERE flow_type = 'snapshot') AS snap_n,
+             sum(num_written_rows) FILTER (WHERE flow_type = 'cdc') AS cdc_n
+      FROM m GROUP BY 1, 2, 3)
+SELECT l.pipeline_id, l.table_name, l.latest_pipeline_run_id, l.latest_state,
+       t.snap_t AS last_snapshot_change_time, t.cdc_t AS last_cdc_change_time,
+       CAST(coalesce(r.snap_n, 0) AS BIGINT) AS latest_run_snapshot_rows,
+       CAST(coalesce(r.cdc_n, 0) AS BIGINT) AS latest_run_cdc_rows
+FROM latest l
+LEFT JOIN t ON t.pipeline_id = l.pipeline_id AND t.table_name = l.table_name
+LEFT JOIN r ON r.pipeline_id = l.pipeline_id AND r.table_name = l.table_name
+           AND r.pipeline_run_id = l.latest_pipeline_run_id
+"""
+
+FLOW_TARGETS_SQL = """
+WITH fd AS (
+  SELECT DISTINCT id, origin.pipeline_id AS pipeline_id, origin.update_id AS pipeline_run_id,
+         origin.flow_name AS flow_name, sequence.data_plane_id.seq_no AS seq_num, timestamp AS ts,
+         TRY_CAST(details AS JSON) AS j
+  FROM event_log
+  WHERE event_type = 'flow_definition' AND TRY_CAST(details AS JSON) IS NOT NULL),
+picked AS (
+  SELECT pipeline_id, pipeline_run_id, flow_name, arg_max(j, struct_pack(s := seq_num, t := ts)) AS j
+  FROM fd GROUP BY 1, 2, 3),
+v AS (
+  SELECT pipeline_id, pipeline_run_id, flow_name,
+         json_extract_string(j, '$.flow_definition.output_dataset') AS target,
+         json_extract_string(j, '$.flow_definition.schema_json') AS table_schema_json,
+         from_json(json_extract(j, '$.flow_definition.spark_conf'), '[{"key": "VARCHAR", "value": "VARCHAR"}]')
+           AS spark_conf
+  FROM picked)
+SELECT v.pipeline_id, pipeline_run_id, flow_name,
+       CASE WHEN target IS NULL THEN NULL
+            WHEN contains(target, '.') OR r.default_catalog IS NULL THEN target
+            ELSE r.default_catalog || '.' || r.default_schema || '.' || target END AS table_name,
+       table_schema_json, spark_conf
+FROM v LEFT JOIN pipeline_registry r ON r.pipeline_id = v.pipeline_id
+"""
