@@ -971,3 +971,51 @@ SELECT v.pipeline_id, pipeline_run_id, flow_name,
        table_schema_json, spark_conf
 FROM v LEFT JOIN pipeline_registry r ON r.pipeline_id = v.pipeline_id
 """
+
+EVENTS_WARNINGS_SQL = f"""
+SELECT id, pipeline_id, pipeline_run_id, pipeline_run_link, table_name, flow_name, event_timestamp, message,
+       error_message, error_code
+FROM ({EVENT_LOGS_BRONZE_SQL}) b
+WHERE level = 'WARN'
+"""
+
+# Tag entries per pipeline after the map rules: entries with a key, the later of two equal
+# keys wins, a null value becomes ''.
+_TAG_ENTRIES_SQL = """
+WITH pos AS (
+  SELECT pipeline_id, tags, unnest(generate_series(1, len(tags))) AS i
+  FROM pipeline_registry WHERE len(tags) > 0)
+SELECT pipeline_id, i, tags[i].key AS k, coalesce(tags[i].value, '') AS v
+FROM pos
+WHERE tags[i].key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pipeline_id, tags[i].key ORDER BY i DESC) = 1
+"""
+
+MONITORED_REGISTRY_SQL = f"""
+WITH e AS ({_TAG_ENTRIES_SQL}),
+agg AS (
+  SELECT pipeline_id, map_from_entries(list(struct_pack(key := k, value := v) ORDER BY i)) AS tags_map,
+         list_sort(list_distinct(list(k || ':' || v))) AS tags_array
+  FROM e GROUP BY 1)
+SELECT r.pipeline_id, pipeline_name, pipeline_link, pipeline_type, default_catalog, default_schema,
+       event_log_source, coalesce(agg.tags_map, MAP {{}}) AS tags_map,
+       coalesce(agg.tags_array, []) AS tags_array
+FROM pipeline_registry r LEFT JOIN agg ON agg.pipeline_id = r.pipeline_id
+"""
+
+TAGS_INDEX_SQL = f"""
+WITH e AS ({_TAG_ENTRIES_SQL})
+SELECT k AS tag_key, v AS tag_value, list_sort(list(DISTINCT pipeline_id)) AS pipeline_ids,
+       (SELECT max(fetched_at) FROM pipeline_registry) AS last_updated
+FROM e GROUP BY 1, 2
+"""
+
+# Pipelines selected by the default tag expression "env:prod,tier:T0;team:growth" (no listed ids).
+TAGS_LOOKUP_SQL = f"""
+WITH e AS ({_TAG_ENTRIES_SQL})
+(SELECT pipeline_id FROM e WHERE k = 'env' AND v = 'prod'
+ INTERSECT
+ SELECT pipeline_id FROM e WHERE k = 'tier' AND v = 'T0')
+UNION
+SELECT pipeline_id FROM e WHERE k = 'team' AND v = 'growth'
+"""
