@@ -127,14 +127,18 @@ def above_average_returns(spark, root, year: int | None = None):
 
 
 def weekly_sales_ratio(spark, root, year: int | None = None, target: str | None = None):
+    """Write the ratio table to ``target`` (replacing it) and return it in week order.
+
+    Without a target the table goes to a fresh folder under ``spark.checkpoint.dir``.  The
+    default year is the first year with orders.
+    """
+    from tidewater.session import work_dir
     orders = read_table(spark, root, "orders")
     if year is None:
         year = orders.agg(F.year(F.min("o_orderdate"))).first()[0]
-    out = build_weekly_sales_ratio(spark, orders, year)
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        out = spark.read.parquet(target)
-    return out
+    target = target or work_dir(spark, "tables", "weekly_sales_ratio")
+    build_weekly_sales_ratio(spark, orders, year).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).orderBy("week_seq")
 
 
 def orders_snapshot_scd2(spark, root, t1="2026-12-01 00:00:00", t2="2026-12-02 00:00:00"):
@@ -176,3 +180,33 @@ SELECT DISTINCT c_custkey, c_name FROM ctr c1 JOIN customer ON c_custkey = c1.o_
 WHERE c1.ctr > (SELECT avg(ctr) * 1.2 FROM ctr c2 WHERE c2.l_suppkey = c1.l_suppkey)
 ORDER BY c_custkey LIMIT 100
 """
+
+# Weekday totals of each week of the first order year over the same weekday 53 weeks later.
+WEEKLY_SALES_RATIO_SQL = """
+WITH w AS (
+  SELECT CAST(floor(date_diff('day', DATE '1970-01-04', CAST(o_orderdate AS DATE)) / 7) AS INTEGER) AS ws,
+         dayofweek(CAST(o_orderdate AS DATE)) AS dow, o_totalprice
+  FROM orders),
+t AS (
+  SELECT ws, sum(o_totalprice) FILTER (WHERE dow = 0) AS sun, sum(o_totalprice) FILTER (WHERE dow = 1) AS mon,
+         sum(o_totalprice) FILTER (WHERE dow = 2) AS tue, sum(o_totalprice) FILTER (WHERE dow = 3) AS wed,
+         sum(o_totalprice) FILTER (WHERE dow = 4) AS thu, sum(o_totalprice) FILTER (WHERE dow = 5) AS fri,
+         sum(o_totalprice) FILTER (WHERE dow = 6) AS sat
+  FROM w GROUP BY ws),
+y AS (SELECT year(min(o_orderdate)) AS y FROM orders),
+cal AS (
+  SELECT CAST(floor(date_diff('day', DATE '1970-01-04', d) / 7) AS INTEGER) AS ws, year(d) AS yr
+  FROM (SELECT CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y + 1, 12, 31), INTERVAL 1 DAY)) AS DATE)
+               AS d FROM y) days),
+this AS (SELECT DISTINCT ws FROM cal WHERE yr = (SELECT y FROM y)),
+nxt AS (SELECT t.* FROM t WHERE ws IN (SELECT ws FROM cal WHERE yr = (SELECT y FROM y) + 1))
+SELECT this.ws AS week_seq,
+       round(a.sun / nullif(b.sun, 0), 2) AS sun_ratio, round(a.mon / nullif(b.mon, 0), 2) AS mon_ratio,
+       round(a.tue / nullif(b.tue, 0), 2) AS tue_ratio, round(a.wed / nullif(b.wed, 0), 2) AS wed_ratio,
+       round(a.thu / nullif(b.thu, 0), 2) AS thu_ratio, round(a.fri / nullif(b.fri, 0), 2) AS fri_ratio,
+       round(a.sat / nullif(b.sat, 0), 2) AS sat_ratio
+FROM this
+LEFT JOIN t a ON a.ws = this.ws
+LEFT JOIN nxt b ON b.ws = this.ws + 53
+ORDER BY week_seq
+"""
