@@ -601,15 +601,23 @@ def run_status_change_feed(spark: SparkSession, root: str, cut=None) -> DataFram
                                         cut if cut is not None else log_midpoint(log))
 
 
-def monitored_registry(spark: SparkSession, root: str) -> DataFrame:
-    return build_monitored_registry(read_table(spark, root, "pipeline_registry"))
-
-
-def tags_index(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def monitored_registry(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Overwrite the monitored-pipelines table (``target``, else a folder under the checkpoint dir)."""
+    from tidewater.session import work_dir
+    from tidewater.sources.tables import overwrite_table
+    target = target or work_dir(spark, "tables", "monitored_pipelines")
+    return overwrite_table(build_monitored_registry(read_table(spark, root, "pipeline_registry")), target)
+
+
+def tags_index(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Overwrite the tag index table; ``as_of`` defaults to the newest registry fetch time."""
+    from tidewater.session import work_dir
+    from tidewater.sources.tables import overwrite_table
     reg = read_table(spark, root, "pipeline_registry")
     if as_of is None:
         as_of = reg.agg(F.max("fetched_at")).first()[0]
-    return build_tags_index(reg, as_of)
+    target = target or work_dir(spark, "tables", "pipeline_tags_index")
+    return overwrite_table(build_tags_index(reg, as_of), target)
 
 
 def tags_lookup(spark: SparkSession, root: str, expr: str = "env:prod,tier:T0;team:growth",
