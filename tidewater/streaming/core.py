@@ -115,6 +115,11 @@ class KeyedTable:
                 vs.append(int(d.split("=", 1)[1]))
         return sorted(vs)
 
+    def latest_version(self) -> int | None:
+        """Number of the newest complete version, None while the table is empty."""
+        vs = self._versions()
+        return vs[-1] if vs else None
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (strictly older than ``before`` when given)."""
         vs = [v for v in self._versions() if before is None or v < before]
