@@ -503,6 +503,7 @@ def build_tags_lookup(spark: SparkSession, registry: DataFrame, expr: str, ids:
 
 
 IMPORT_COLUMNS = ["id", "timestamp", "event_type", "level", "message", "details"]
+IMPORT_SCHEMA = "id string, timestamp timestamp, event_type string, level string, message string, details string"
 
 
 def import_event_log(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -625,20 +626,42 @@ def tags_lookup(spark: SparkSession, root: str, expr: str = "env:prod,tier:T0;te
     return build_tags_lookup(spark, read_table(spark, root, "pipeline_registry"), expr, ids)
 
 
-def event_log_import(spark: SparkSession, root: str, cut=None, pipeline_id: str | None = None) -> DataFrame:
-    """Import one pipeline's events into a log holding the events before ``cut``.
+def import_into_table(spark: SparkSession, path: str, source: DataFrame) -> DataFrame:
+    """Insert-only merge of ``source`` events into the shared log table at ``path``.
 
-    Defaults: ``cut`` is the midpoint of the log, ``pipeline_id`` the pipeline with most events.
+    The table is created with the fixed import schema when it is missing.  Only events whose id
+    is not in the table yet are appended (one row per id), so existing rows never change and
+    a second import of the same source appends nothing.
     """
+    from tidewater.streaming.core import path_exists
+    if not path_exists(spark, path):
+        spark.createDataFrame([], IMPORT_SCHEMA).write.parquet(path)
+    current = spark.read.parquet(path)
+    from tidewater.operators.latest import insert_only_merge
+    insert_only_merge(current, source.select(*IMPORT_COLUMNS), "id").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def event_log_import(spark: SparkSession, root: str, cut=None, pipeline_id: str | None = None,
+                     target: str | None = None) -> DataFrame:
+    """Import one pipeline's events into a shared log table that holds the events before ``cut``.
+
+    Defaults: ``cut`` is the midpoint of the log, ``pipeline_id`` the pipeline with most events,
+    ``target`` a fresh folder under the checkpoint dir (seeded with the events before the cut).
+    """
+    from tidewater.session import work_dir
+    from tidewater.streaming.core import path_exists
     log = read_table(spark, root, "event_log")
     if cut is None:
         cut = log_midpoint(log)
     if pipeline_id is None:
         pipeline_id = (log.groupBy(F.col("origin.pipeline_id").alias("p")).count()
                        .orderBy(F.desc("count"), "p").first()["p"])
-    target = log.filter(F.col("timestamp") < F.lit(cut)).select(*IMPORT_COLUMNS)
-    source = log.filter(F.col("origin.pipeline_id") == pipeline_id).select(*IMPORT_COLUMNS)
-    return import_event_log(target, source)
+    path = target or work_dir(spark, "tables", "shared_event_log")
+    if not path_exists(spark, path):
+        log.filter(F.col("timestamp") < F.lit(cut)).select(*IMPORT_COLUMNS).write.parquet(path)
+    source = log.filter(F.col("origin.pipeline_id") == pipeline_id)
+    return import_into_table(spark, path, source)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------------------
