@@ -54,10 +54,39 @@ def rmse(df: DataFrame, pred: Column) -> float | None:
     return df.agg(F.sqrt(F.avg(F.pow(pred - F.col(LABEL), 2)))).first()[0]
 
 
-def train_fare_model(features: DataFrame, model_dir: str, version: str = "1", max_iter: int = 100,
+def latest_model_version(spark: SparkSession, model_dir: str) -> str | None:
+    """Highest numeric version under ``model_dir`` whose save finished, or None.
+
+    A pipeline model is complete once every stage folder holds its finished metadata, so a
+    version whose save was interrupted is never picked for scoring.
+    """
+    from tidewater.streaming.core import list_dirs, path_exists
+
+    def complete(v: str) -> bool:
+        stages = os.path.join(model_dir, v, "stages")
+        names = list_dirs(spark, stages)
+        return len(names) == len(gbt_pipeline().getStages()) and all(
+            path_exists(spark, os.path.join(stages, n, "metadata", "_SUCCESS")) for n in names)
+
+    versions = [v for v in list_dirs(spark, model_dir) if v.isdigit() and complete(v)]
+    return max(versions, key=int) if versions else None
+
+
+def next_model_version(spark: SparkSession, model_dir: str) -> str:
+    """One above the highest numeric version folder under ``model_dir`` (finished or not)."""
+    from tidewater.streaming.core import list_dirs
+    taken = [int(v) for v in list_dirs(spark, model_dir) if v.isdigit()]
+    return str(max(taken, default=0) + 1)
+
+
+def train_fare_model(features: DataFrame, model_dir: str, version: str | None = None, max_iter: int = 100,
                      max_depth: int = 5) -> DataFrame:
-    """Train on the train split, evaluate on the test split, save the model under ``model_dir/version``."""
+    """Train on the train split, evaluate on the test split, save the model under ``model_dir/version``.
+
+    Without a version the model is saved as the next free version number.
+    """
     spark = features.sparkSession
+    version = version or next_model_version(spark, model_dir)
     train = _feature_frame(features.filter(F.col("split") == "train"))
     test = _feature_frame(features.filter(F.col("split") == "test"))
     model = gbt_pipeline(max_iter, max_depth).fit(train)
@@ -180,19 +209,34 @@ def training_features(spark, root):
     return build_training_features(read_table(spark, root, "taxi_trips"))
 
 
-def fare_model_training(spark, root, model_dir: str | None = None, version: str = "1"):
+def model_registry(spark: SparkSession) -> str:
+    """The shared folder of saved fare-model versions (under ``spark.checkpoint.dir``)."""
     from tidewater.session import work_dir
-    model_dir = model_dir or work_dir(spark, "models", "fare")
-    return train_fare_model(training_features(spark, root), model_dir, version).drop("model_path")
+    return work_dir(spark, "models", "fare_gbt", unique=False)
+
+
+def fare_model_training(spark, root, model_dir: str | None = None, version: str | None = None):
+    """Train the fare model on ``root``'s trips and save it as a new version for batch scoring."""
+    return train_fare_model(training_features(spark, root), model_dir or model_registry(spark),
+                            version).drop("model_path")
 
 
 def batch_scoring(spark, root, model_path: str | None = None, model_id: str | None = None, ts=None,
                   output: str | None = None):
-    """Score taxi_trips with a saved model (trained first when no path is given) and overwrite the predictions."""
+    """Score taxi_trips with a saved model and overwrite the predictions.
+
+    Without a model path the latest saved version of the fare model is used; a model is
+    trained first only when no version has been saved yet.
+    """
     from tidewater.session import work_dir
     if model_path is None:
-        info = train_fare_model(training_features(spark, root), work_dir(spark, "models", "fare")).first()
-        model_path, model_id = info["model_path"], model_id or info["model_id"]
+        registry = model_registry(spark)
+        version = latest_model_version(spark, registry)
+        if version is None:
+            info = train_fare_model(training_features(spark, root), registry).first()
+            model_path, model_id = info["model_path"], model_id or info["model_id"]
+        else:
+            model_path, model_id = os.path.join(registry, version), model_id or f"fare_gbt/{version}"
     model = PipelineModel.load(model_path)
     ts = ts or "2027-01-01 00:00:00"
     scored = score_batch(read_table(spark, root, "taxi_trips"), model, model_id or "fare_gbt", ts)
