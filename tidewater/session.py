@@ -25,6 +25,11 @@ def build_session(master: str | None = None, app_name: str = "tidewater", shuffl
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (e.g. ids kept for deduplication) lives in RocksDB on executor disk, not
+        # in the JVM heap, and only the changes are written to the checkpoint on each batch.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
