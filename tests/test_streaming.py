@@ -102,6 +102,32 @@ def test_restart_late_rows_and_copies(spark, sf_dir, batch_tables):
     tagged.unpersist()
 
 
+def test_byte_bounded_batches_equal_batch(spark, sf_dir, batch_tables):
+    """The log as four files of consecutive time ranges, arriving in time order, read with a
+    byte bound below one file: one file per batch."""
+    log = read_table(spark, sf_dir, "event_log")
+    base = tempfile.mkdtemp(prefix="el-bytes-")
+    src, staging = os.path.join(base, "log"), os.path.join(base, "staging")
+    os.makedirs(src)
+    b = log.agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b")).first()
+    span = (b["b"] - b["a"]) / 4
+    cuts = [b["a"] + span * i for i in range(1, 4)]
+    part = F.lit(0)
+    for c in cuts:
+        part = part + F.when(F.col("timestamp") >= F.lit(c), 1).otherwise(0)
+    parts = log.withColumn("_part", part).persist()
+    for i in range(4):
+        place(parts.filter(F.col("_part") == i).drop("_part"), src, f"part-{i}.parquet", staging)
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_900_000_000 + i * 60, 1_900_000_000 + i * 60))
+    parts.unpersist()
+    t = so.EventLogTables(os.path.join(base, "tables"))
+    so.run_event_log_pipeline(spark, src, read_table(spark, sf_dir, "pipeline_registry"), t,
+                              max_bytes_per_trigger=1)
+    file_batches = [f for f in os.listdir(os.path.join(t.checkpoint, "sources", "0")) if f.isdigit()]
+    assert len(file_batches) == 4
+    check_tables(spark, t, batch_tables)
+
+
 def test_status_summary_from_silver_equals_batch(spark, sf_dir):
     got = so.status_summary(spark, sf_dir)
     assert rows(got) == rows(obs.status_summary(spark, sf_dir))

@@ -115,13 +115,26 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
                        for c in df.columns])
 
 
+# Input read per micro-batch when no file count is given: a first run over a large existing log
+# is split into batches of about this many bytes (at least one file each) rather than one batch
+# holding the whole backlog.
+BATCH_BYTES = 256 * 1024 ** 3
+
+
 def event_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Event-log files of ``folder`` matching ``pattern`` as a stream, repeated ids dropped."""
+                     max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
+    """Event-log files of ``folder`` matching ``pattern`` as a stream, repeated ids dropped.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files when given, otherwise files
+    up to ``max_bytes_per_trigger`` bytes.
+    """
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     stream = reader.parquet(folder)
     return stream.withWatermark("timestamp", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["id"])
 
@@ -210,9 +223,10 @@ def flow_targets_view(flows_state: DataFrame, registry: DataFrame) -> DataFrame:
 def run_event_log_pipeline(spark: SparkSession, log_folder: str, registry: DataFrame, tables: EventLogTables,
                            pattern: str = "*.parquet", outputs: tuple[str, ...] = ALL_OUTPUTS,
                            max_files_per_trigger: int | None = None,
-                           handler: EventLogBatch | None = None) -> EventLogTables:
+                           handler: EventLogBatch | None = None,
+                           max_bytes_per_trigger: int | None = BATCH_BYTES) -> EventLogTables:
     """Process every event-log file not yet seen by this pipeline's checkpoint, then stop."""
-    stream = event_log_stream(spark, log_folder, pattern, max_files_per_trigger)
+    stream = event_log_stream(spark, log_folder, pattern, max_files_per_trigger, max_bytes_per_trigger)
     handler = handler or EventLogBatch(spark, tables, registry, outputs)
     run_available_now(stream.writeStream.foreachBatch(handler), tables.checkpoint, "event_log_pipeline")
     return tables
