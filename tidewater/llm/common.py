@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +58,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return (texts(docs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
             .select("doc_id", "text", "label"))
+
+
+def logistic_fit(x: np.ndarray, y: np.ndarray, prior: np.ndarray, ridge: float = 3.0, rounds: int = 40) -> np.ndarray:
+    """Newton steps for a small logistic regression that few rows cannot draw far from ``prior``.
+
+    The first weight is the intercept.
+    """
+    x = np.column_stack([np.ones(len(x)), x])
+    w, penalty = prior.astype(float).copy(), np.full(x.shape[1], ridge)
+    penalty[0] = 0.1
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + penalty @ (w - prior) ** 2 / 2)
+
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * (w - prior))
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-6:
+            step /= 2
+        w = w - step
+    return w

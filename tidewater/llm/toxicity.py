@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, fold, labelled_sample, staged, texts
+from tidewater.llm.common import documents, fold, labelled_sample, logistic_fit, staged, texts
 from tidewater.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -115,27 +115,6 @@ def _ratios(counts: dict[str, tuple[int, int]]) -> tuple[dict[str, float], dict[
     return step | dict.fromkeys(start, 0.0), {u: float(np.log(f[1] / f[0])) for u, f in free.items()}
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, prior: np.ndarray, ridge: float = 3.0, rounds: int = 40) -> np.ndarray:
-    """Newton steps for a small logistic regression that few rows cannot draw far from ``prior``.
-
-    The first weight is the intercept.
-    """
-    x = np.column_stack([np.ones(len(x)), x])
-    w, penalty = prior.astype(float).copy(), np.full(x.shape[1], ridge)
-    penalty[0] = 0.1
-
-    def loss(w: np.ndarray) -> float:
-        return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + penalty @ (w - prior) ** 2 / 2)
-
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * (w - prior))
-        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-6:
-            step /= 2
-        w = w - step
-    return w
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> ToxicityModel:
     """Fit both models and the logistic curve on at most ``max_rows`` labelled documents.
 
