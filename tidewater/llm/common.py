@@ -79,3 +79,31 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, prior: np.ndarray, ridge: float =
             step /= 2
         w = w - step
     return w
+
+
+_PRIME = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the bytes of a text; words are split at ASCII white space."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True])).astype(np.int8)))
+    return edge[::2], edge[1::2]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, in order.
+
+    A polynomial hash of every prefix of the text gives that of any word by a difference.
+    """
+    raw = np.frombuffer(text, np.uint8)
+    start, end = word_bounds(raw)
+    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum((raw + np.uint64(1)) * _powers(_PRIME, len(raw)), dtype=np.uint64)))
+    return (prefix[end] - prefix[start]) * _powers(_INVERSE, len(raw) + 1)[start]

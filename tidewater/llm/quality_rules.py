@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, labelled_sample, logistic_fit, staged, texts
+from tidewater.llm.common import documents, labelled_sample, logistic_fit, staged, texts, word_hashes
 from tidewater.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -33,18 +33,10 @@ EPOCHS = 3
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
 
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
-_IS_SPACE = np.isin(np.arange(256), list(SPACES))
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
 def rule_counts(text: bytes) -> tuple[int, int, int, int, int]:
     """The numbers that the rules compare, in the order of ``COUNTS``."""
     words = text.split()
@@ -63,18 +55,11 @@ def rule_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 def features(text: bytes) -> np.ndarray:
     """Hashed n-grams of a whole text: an array for each kind, one word, two words, three and four bytes."""
-    raw = np.frombuffer(text, np.uint8)
-    space = _IS_SPACE[raw]
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
-    start, end = edge[::2], edge[1::2]
-    # a polynomial hash of every prefix gives that of any word by a difference
-    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum((raw + np.uint64(1)) * _powers(_PRIME, len(raw)), dtype=np.uint64)))
-    word = (prefix[end] - prefix[start]) * _powers(_INVERSE, len(raw) + 1)[start]
-    wide = raw.astype(np.uint64)
+    word, wide = word_hashes(text), np.frombuffer(text, np.uint8).astype(np.uint64)
     three = wide[:-2] | wide[1:-1] << np.uint64(8) | wide[2:] << np.uint64(16)
     four = three[:-1] | wide[3:] << np.uint64(24)
     kinds = (word, word[:-1] * np.uint64(31) + word[1:], three, four)
-    return [((h * _PRIME) >> np.uint64(64 - BITS)).astype(np.int64) + (k << BITS) for k, h in enumerate(kinds)]
+    return [((h * _SPREAD) >> np.uint64(64 - BITS)).astype(np.int64) + (k << BITS) for k, h in enumerate(kinds)]
 
 
 def _margin(weights: np.ndarray, grams: list[np.ndarray]) -> float:
