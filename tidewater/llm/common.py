@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tidewater.sources.tables import read_table
 
@@ -81,29 +83,36 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, prior: np.ndarray, ridge: float =
     return w
 
 
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+class WordTable(dict):
+    """Numbers words as they appear and keeps a 64-bit hash and the last two bytes of each.
 
+    A worker meets most words again and again, so each is hashed once.
+    """
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    def __init__(self):
+        super().__init__()
+        self.hashes, self.endings = array("Q"), array("H")
 
+    def __missing__(self, word: bytes) -> int:
+        self.hashes.append(xxh64_intdigest(word))
+        self.endings.append(int.from_bytes(word[-2:], "big"))
+        self[word] = len(self)
+        return len(self) - 1
 
-def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in the bytes of a text; words are split at ASCII white space."""
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True])).astype(np.int8)))
-    return edge[::2], edge[1::2]
 
+MEMORY = 1_000_000       # words that a worker remembers
+_TABLE = [WordTable()]
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word, in order.
 
-    A polynomial hash of every prefix of the text gives that of any word by a difference.
-    """
-    raw = np.frombuffer(text, np.uint8)
-    start, end = word_bounds(raw)
-    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum((raw + np.uint64(1)) * _powers(_PRIME, len(raw)), dtype=np.uint64)))
-    return (prefix[end] - prefix[start]) * _powers(_INVERSE, len(raw) + 1)[start]
+def word_numbers(words: list[bytes]) -> tuple[WordTable, np.ndarray]:
+    """The worker's table of words and the number of each of ``words`` in it."""
+    if len(_TABLE[0]) > MEMORY:
+        _TABLE[0] = WordTable()
+    table = _TABLE[0]
+    return table, np.fromiter(map(table.__getitem__, words), np.int64, len(words))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, in order; words are split at ASCII white space."""
+    table, numbers = word_numbers(text.split())
+    return np.frombuffer(table.hashes, np.uint64)[numbers] if len(numbers) else np.empty(0, np.uint64)

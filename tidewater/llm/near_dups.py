@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .join(active.select("set_key", "node"), "set_key").dropDuplicates(["node"]).select("node", "shingles"), "sets")
     described = nodes.select("node", "n_shingles", "signature")
 
-    links, roots = None, None
+    roots = None
     for turn in range(PIVOT_ROUNDS + 1):
         grouped = _grouped(members, roots)
         mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
@@ -204,8 +204,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             pairs = (outside.join(grouped, "key").filter("root != root_a")
                      .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         found = staged(_links(pairs, described, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = connected(links)
+        if not found.isEmpty():
+            links = found if roots is None else found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = connected(links)
     ids = _grouped(nodes.select("node", "set_key", "smallest"), roots)
     component = ids.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = ids.join(component, "root").select("set_key", "component_id", F.col("root").alias("group"))
