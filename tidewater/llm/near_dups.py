@@ -9,7 +9,8 @@ common key, and full shingle sets decide which of them are linked.
 Groups of copies can be huge, so pairs are never spelled out within a group:
 
 * equal sets are one node from the start;
-* nodes under a key are first compared with one of them, the pivot, each node with its best pivot only;
+* nodes under a key are first compared with one of them, the pivot, each node with its best pivot only, and
+  again with other pivots as long as that finds links;
 * what is left are keys whose nodes lie in several groups.  There, nodes outside the key's largest group are
   compared with all nodes of other groups, so no link between different groups is lost.
 
@@ -33,7 +34,7 @@ from tidewater.llm.common import documents, staged, texts, word_hashes
 CHUNKS, WIDTH = 12, 5
 VALUES = CHUNKS * WIDTH
 RADIUS = 2 * CHUNKS - 1
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 6         # at most; they end with the first that finds no link
 
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, VALUES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -188,11 +189,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     described = nodes.select("node", "n_shingles", "signature")
 
     roots = None
-    for turn in range(PIVOT_ROUNDS + 1):
+    members = members.join(nodes.select("node", "n_shingles"), "node")
+    turns = iter(range(PIVOT_ROUNDS))
+    turn = next(turns)
+    while True:
         grouped = _grouped(members, roots)
         mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot")).filter("low < high")
-        if turn < PIVOT_ROUNDS:
+                                           F.min_by("node", F.xxhash64("node", F.lit(turn or 0))).alias("pivot")).filter("low < high")
+        if turn is not None:
             pivots = grouped.select("node", F.col("root").alias("pivot_root")).distinct().withColumnRenamed("node", "pivot")
             met = (grouped.join(mixed.select("key", "pivot"), "key").join(pivots, "pivot").filter("root != pivot_root")
                    .groupBy("node", "pivot").count())
@@ -200,13 +204,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         else:
             sizes = grouped.join(mixed.select("key"), "key", "left_semi").groupBy("key", "root").count()
             largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-            outside = grouped.join(largest, "key").filter("root != largest").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            pairs = (outside.join(grouped, "key").filter("root != root_a")
+            outside = grouped.join(largest, "key").filter("root != largest").select(
+                "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("n_a"))
+            similar_size = F.expr(f"100 * least(n_a, n_shingles) >= {percent} * greatest(n_a, n_shingles)")
+            pairs = (outside.join(grouped, "key").filter((F.col("root") != F.col("root_a")) & similar_size)
                      .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         found = staged(_links(pairs, described, sets, percent), "links")
-        if not found.isEmpty():
+        new = not found.isEmpty()
+        if new:
             links = found if roots is None else found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
             roots = connected(links)
+        if turn is None:
+            break
+        turn = next(turns, None) if new else None
     ids = _grouped(nodes.select("node", "set_key", "smallest"), roots)
     component = ids.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = ids.join(component, "root").select("set_key", "component_id", F.col("root").alias("group"))
