@@ -49,8 +49,8 @@ def valid_details(parsed: Column) -> Column:
 
 
 def error_message(error: Column) -> Column:
-    """Message of the first exception of the error struct."""
-    return error["exceptions"].getItem(0)["message"]
+    """Message of the first exception of the error struct, null when it lists none."""
+    return F.get(error["exceptions"], F.lit(0))["message"]
 
 
 def error_code(message: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.operators.joins import bounded_broadcast
 from tidewater.operators.latest import scd2_merge
@@ -41,8 +40,8 @@ def build_above_average_returns(lineitem: DataFrame, orders: DataFrame, customer
                .select("l_orderkey", "l_suppkey", "l_extendedprice"))
     ro = returns.join(orders.select("o_orderkey", "o_custkey"), returns.l_orderkey == orders.o_orderkey)
     ctr = ro.groupBy("o_custkey", "l_suppkey").agg(F.sum("l_extendedprice").alias("ctr"))
-    ctr = ctr.withColumn("avg_ctr", F.avg("ctr").over(Window.partitionBy("l_suppkey")))
-    hits = ctr.filter(F.col("l_suppkey").isNotNull() & (F.col("ctr") > F.col("avg_ctr") * 1.2)).select("o_custkey").distinct()
+    average = ctr.groupBy("l_suppkey").agg(F.avg("ctr").alias("avg_ctr"))
+    hits = ctr.join(average, "l_suppkey").filter(F.col("ctr") > F.col("avg_ctr") * 1.2).select("o_custkey").distinct()
     res = customer.select("c_custkey", "c_name").join(hits, customer.c_custkey == hits.o_custkey, "left_semi")
     return res.distinct().orderBy("c_custkey", "c_name").limit(100)
 

@@ -183,5 +183,5 @@ def archived_files(spark: SparkSession, archive_root: str, retention: str = ARCH
     original = F.regexp_replace(rel, "^/[^/]+", "")
     return files.select(target.alias("target"), original.alias("original_path"), F.col("path").alias("archived_path"),
                         F.col("modificationTime").alias("modification_time"),
-                        (F.current_timestamp() + F.expr(f"INTERVAL {retention}")).alias("expires_at"))
+                        (F.col("modificationTime") + F.expr(f"INTERVAL {retention}")).alias("expires_at"))
 
