@@ -120,6 +120,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == brute_components(texts, 2, 80)
 
 
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    for size in (3, 40, 300, 5000):
+        a = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 10:], rng.integers(0, 2 ** 63, size // 10, dtype=np.uint64)])
+        bits = np.bitwise_count(near_dups.parity_sketch(a) ^ near_dups.parity_sketch(b)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_drop_near_duplicates_odd_rows(docs):
     kept = near_dups.drop_near_duplicates(docs)
     ids = Counter(r.doc_id for r in kept.collect())

@@ -12,7 +12,11 @@ Groups of copies can be huge, so pairs are never spelled out within a group:
 * nodes under a key are first compared with one of them, the pivot, each node with its best pivot only, and
   again with other pivots as long as that finds links;
 * what is left are keys whose nodes lie in several groups.  There, nodes outside the key's largest group are
-  compared with all nodes of other groups, so no link between different groups is lost.
+  compared with all nodes of other groups, so no link between different groups is lost.  Many of them may be just
+  below the wanted similarity, so each set also has a parity sketch: shingles are dealt to ``SKETCH_BITS`` bits, and
+  each flips its bit.  Two sketches never differ in more bits than their sets do in shingles, so a join that
+  rules out pairs by their sketches loses no link.  The bound is close for sets of up to some hundred shingles and
+  grows loose beyond a few thousand, where more pairs are left to the full comparison.
 
 A text without words has no shingles and is linked with nothing, null texts included.  Rows that share an id
 are separate documents with that id.
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -34,6 +38,7 @@ from tidewater.llm.common import documents, staged, texts, word_hashes
 CHUNKS, WIDTH = 12, 5
 VALUES = CHUNKS * WIDTH
 RADIUS = 2 * CHUNKS - 1
+SKETCH_BITS = 1024
 PIVOT_ROUNDS = 6         # at most; they end with the first that finds no link
 
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -69,6 +74,12 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(48)).astype("<u2")
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` bits whether it gets an odd number of shingles, as 64-bit integers."""
+    odd = np.bincount(((found >> np.uint64(20)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def index_keys(signatures: np.ndarray) -> np.ndarray:
     """Keys of each signature: every chunk with each of its values left out in turn."""
     values = signatures.reshape(len(signatures), CHUNKS, WIDTH).astype(np.uint64)
@@ -89,8 +100,9 @@ def _profile(width: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "set_key", "signature"])
+                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "set_key", "signature", "sketch"])
     return run
 
 
@@ -128,6 +140,13 @@ def signature_distance(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x != y).sum(axis=1).astype(np.int32))
 
 
+def may_link(percent: int) -> Column:
+    """Whether sizes and sketches of two sets (``n_a``, ``sketch_a`` and ``n_b``, ``sketch_b``) allow a link."""
+    differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (a, b).
 
@@ -174,10 +193,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest id that links reach.  ``group`` numbers the groups; it is null for rows without words.
     """
     docs = texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    profile = staged(docs.mapInArrow(_profile(width), "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary"), "profiles")
+    profile = staged(docs.mapInArrow(_profile(width), "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary, sketch array<long>"), "profiles")
     nodes = staged(profile.filter("n_shingles > 0").groupBy("set_key")
                    .agg(F.min("doc_id").alias("smallest"), F.min("text_hash").alias("text_hash"),
-                        F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
+                        F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
+                         F.min("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
     shared_keys = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
@@ -189,7 +209,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     described = nodes.select("node", "n_shingles", "signature")
 
     roots = None
-    members = members.join(nodes.select("node", "n_shingles"), "node")
     turns = iter(range(PIVOT_ROUNDS))
     turn = next(turns)
     while True:
@@ -202,12 +221,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    .groupBy("node", "pivot").count())
             pairs = met.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).withColumnRenamed("node", "a")
         else:
-            sizes = grouped.join(mixed.select("key"), "key", "left_semi").groupBy("key", "root").count()
+            grouped = grouped.join(mixed.select("key"), "key", "left_semi")
+            sizes = grouped.groupBy("key", "root").count()
             largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-            outside = grouped.join(largest, "key").filter("root != largest").select(
-                "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("n_a"))
-            similar_size = F.expr(f"100 * least(n_a, n_shingles) >= {percent} * greatest(n_a, n_shingles)")
-            pairs = (outside.join(grouped, "key").filter((F.col("root") != F.col("root_a")) & similar_size)
+            inside = grouped.join(nodes.select("node", F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b")), "node")
+            outside = inside.join(largest, "key").filter("root != largest").select(
+                "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_b").alias("n_a"), F.col("sketch_b").alias("sketch_a"))
+            pairs = (outside.join(inside, "key").filter((F.col("root") != F.col("root_a")) & may_link(percent))
                      .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         found = staged(_links(pairs, described, sets, percent), "links")
         new = not found.isEmpty()
