@@ -1,6 +1,6 @@
 """Near-duplicate documents by a multi-index Hamming join over b-bit MinHash signatures.
 
-A document is its set of word shingles.  ``VALUES`` minwise hashes, 16 bits of each, make a signature, and
+A document is its set of word shingles.  ``VALUES`` minwise hashes, ``BITS`` bits of each, make a signature, and
 two sets of Jaccard similarity s agree in about that share of the values.  Signatures are split into chunks.
 By the pigeonhole principle, two that differ in at most ``RADIUS`` values have a chunk that differs in at most one,
 so every chunk is indexed once for each value that may be wrong.  All pairs within the radius meet under a
@@ -9,13 +9,14 @@ common key, and full shingle sets decide which of them are linked.
 Groups of copies can be huge, so pairs are never spelled out within a group:
 
 * equal sets are one node from the start;
-* nodes under a key are first compared with one of them, the pivot, each node with its best pivot only, and
-  again with other pivots as long as that finds links;
+* nodes under a key are first compared with one of them, the pivot, each node with its best pivot only.  The first
+  pivot is the node that meets the most others, as the least edited copy of a text does; others follow as long as
+  that finds links;
 * what is left are keys whose nodes lie in several groups.  There, nodes outside the key's largest group are
   compared with all nodes of other groups, so no link between different groups is lost.  Many of them may be just
   below the wanted similarity, so each set also has a parity sketch: shingles are dealt to ``SKETCH_BITS`` bits, and
   each flips its bit.  Two sketches never differ in more bits than their sets do in shingles, so a join that
-  rules out pairs by their sketches loses no link.  The bound is close for sets of up to some hundred shingles and
+  rules out pairs by their sketches loses no link.  A pair that meets under several keys counts in its first chunk.  The bound is close for sets of up to some hundred shingles and
   grows loose beyond a few thousand, where more pairs are left to the full comparison.
 
 A text without words has no shingles and is linked with nothing, null texts included.  Rows that share an id
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ from tidewater.llm.common import documents, staged, texts, word_hashes
 CHUNKS, WIDTH = 12, 5
 VALUES = CHUNKS * WIDTH
 RADIUS = 2 * CHUNKS - 1
+BITS = 12                # of each value, so that a chunk fits a 64-bit integer
 SKETCH_BITS = 1024
 PIVOT_ROUNDS = 6         # at most; they end with the first that finds no link
 
@@ -67,11 +70,11 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """16 bits of each minwise hash of a shingle set."""
+    """``BITS`` bits of each minwise hash of a shingle set."""
     least = np.full(VALUES, np.iinfo(np.uint64).max)
     for at in range(0, len(found), 4096):
         least = np.minimum(least, np.multiply.outer(_SEEDS, found[at:at + 4096]).min(axis=1))
-    return (mix(least) >> np.uint64(48)).astype("<u2")
+    return (mix(least) >> np.uint64(64 - BITS)).astype("<u2")
 
 
 def parity_sketch(found: np.ndarray) -> np.ndarray:
@@ -80,8 +83,16 @@ def parity_sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def packed_chunks(values: np.ndarray) -> np.ndarray:
+    """The chunks of a signature as 64-bit integers."""
+    return (values.reshape(CHUNKS, WIDTH).astype(np.int64) << (BITS * np.arange(WIDTH))).sum(axis=1)
+
+
 def index_keys(signatures: np.ndarray) -> np.ndarray:
-    """Keys of each signature: every chunk with each of its values left out in turn."""
+    """Keys of each signature: every chunk with each of its values left out in turn.
+
+    The last four bits of a key are the number of its chunk.
+    """
     values = signatures.reshape(len(signatures), CHUNKS, WIDTH).astype(np.uint64)
     keys = []
     for left_out in range(WIDTH):
@@ -89,7 +100,7 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
         for i in range(WIDTH):
             if i != left_out:
                 h = mix(h * np.uint64(65599) + values[:, :, i] + np.uint64(1))
-        keys.append(h)
+        keys.append(h & ~np.uint64(15) | np.arange(CHUNKS, dtype=np.uint64))
     return np.concatenate(keys, axis=1)
 
 
@@ -97,12 +108,14 @@ def _profile(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t, width) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            signatures = [signature(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, sets), pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                 pa.array([None if s is None else s.tobytes() for s in signatures], pa.binary()),
+                 pa.array([None if s is None else packed_chunks(s) for s in signatures], pa.list_(pa.int64())),
                  pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "set_key", "signature", "sketch"])
+                ["doc_id", "text_hash", "n_shingles", "set_key", "signature", "chunks", "sketch"])
     return run
 
 
@@ -147,6 +160,19 @@ def may_link(percent: int) -> Column:
             & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
+def first_meeting() -> Column:
+    """Whether ``key`` belongs to the first chunk in which ``chunks_a`` and ``chunks_b`` have at most one differing value."""
+    chunk = F.col("key").bitwiseAND(F.lit(15))
+    value = (1 << BITS) - 1
+
+    def shares_key(differing: Column) -> Column:
+        rest = (F.lit(~(value << (BITS * i))).cast("long") for i in range(WIDTH))
+        return reduce(Column.__or__, (differing.bitwiseAND(r) == 0 for r in rest))
+
+    earlier = F.transform(F.zip_with("chunks_a", "chunks_b", lambda a, b: a.bitwiseXOR(b)), lambda x, i: (i < chunk) & shares_key(x))
+    return ~F.exists(earlier, lambda x: x)
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (a, b).
 
@@ -193,16 +219,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest id that links reach.  ``group`` numbers the groups; it is null for rows without words.
     """
     docs = texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    profile = staged(docs.mapInArrow(_profile(width), "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary, sketch array<long>"), "profiles")
+    profile = staged(docs.mapInArrow(_profile(width), "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary, chunks array<long>, sketch array<long>"), "profiles")
     nodes = staged(profile.filter("n_shingles > 0").groupBy("set_key")
                    .agg(F.min("doc_id").alias("smallest"), F.min("text_hash").alias("text_hash"),
                         F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
-                         F.min("sketch").alias("sketch"))
+                         F.min("chunks").alias("chunks"), F.min("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
-    shared_keys = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    members = staged(keys.join(shared_keys.select("key"), "key", "left_semi"), "members")
-    active = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    shared_keys = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).filter("low < high")
+    members = staged(keys.join(shared_keys.select("key", "size"), "key"), "members")
+    meets = staged(members.groupBy("node").agg(F.sum("size").alias("meets")), "meets")
+    members = members.select("key", "node").join(meets, "node")
+    active = nodes.join(meets, "node", "left_semi")
     sets = staged(docs.join(active.select("text_hash"), "text_hash", "left_semi").select("text")
                   .mapInArrow(_shingle_sets(width), "set_key binary, shingles binary")
                   .join(active.select("set_key", "node"), "set_key").dropDuplicates(["node"]).select("node", "shingles"), "sets")
@@ -213,8 +241,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     turn = next(turns)
     while True:
         grouped = _grouped(members, roots)
+        rank = F.xxhash64("node", F.lit(turn)) if turn else F.struct("meets", "node")
         mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.min_by("node", F.xxhash64("node", F.lit(turn or 0))).alias("pivot")).filter("low < high")
+                                           F.max_by("node", rank).alias("pivot")).filter("low < high")
         if turn is not None:
             pivots = grouped.select("node", F.col("root").alias("pivot_root")).distinct().withColumnRenamed("node", "pivot")
             met = (grouped.join(mixed.select("key", "pivot"), "key").join(pivots, "pivot").filter("root != pivot_root")
@@ -224,10 +253,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             grouped = grouped.join(mixed.select("key"), "key", "left_semi")
             sizes = grouped.groupBy("key", "root").count()
             largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-            inside = grouped.join(nodes.select("node", F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b")), "node")
+            inside = grouped.join(nodes.select("node", F.col("n_shingles").alias("n_b"), F.col("chunks").alias("chunks_b"),
+                                               F.col("sketch").alias("sketch_b")), "node")
             outside = inside.join(largest, "key").filter("root != largest").select(
-                "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_b").alias("n_a"), F.col("sketch_b").alias("sketch_a"))
-            pairs = (outside.join(inside, "key").filter((F.col("root") != F.col("root_a")) & may_link(percent))
+                "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_b").alias("n_a"),
+                F.col("chunks_b").alias("chunks_a"), F.col("sketch_b").alias("sketch_a"))
+            pairs = (outside.join(inside, "key").filter((F.col("root") != F.col("root_a")) & may_link(percent) & first_meeting())
                      .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
         found = staged(_links(pairs, described, sets, percent), "links")
         new = not found.isEmpty()
