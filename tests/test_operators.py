@@ -63,6 +63,13 @@ def test_scd2_history_skips_repeats(spark):
                    (1, "b", T(2026, 1, 3), T(2026, 1, 4)), (2, None, T(2026, 1, 1), None)}
 
 
+def test_global_row_number_is_gapless_with_columns_outside_the_order(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("v"), F.col("id").alias("other"))
+    ranks = global_row_number(df, [F.col("v")], "rank", partitions=8)
+    found = ranks.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (1_000_000, 1, 1_000_000)
+
+
 def test_global_row_number_matches_sort(spark):
     rows = [(i % 17, float((i * 7919) % 101)) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, v double")
