@@ -86,6 +86,25 @@ def test_line_dedup_keeps_first_passage(spark):
     assert found == {1: rows[0][1], 2: "other", 3: None, 4: "", 5: "short\nshort"}
 
 
+def test_line_dedup_removes_passages_of_short_lines(spark):
+    r, rows, expected = random.Random(5), [], {}
+    for n in range(3, 11):
+        passage = "\n".join(sentence(1000 * n + i, 15) for i in range(n))
+        for copy in range(6):
+            above, below = ([sentence(r.randrange(10 ** 6, 10 ** 9), 8) for _ in range(r.randrange(1, 4))] for _ in range(2))
+            rows.append((10 * n + copy, "\n".join([*above, passage, *below])))
+            expected[10 * n + copy] = "\n".join([*above, *below]) if copy else rows[-1][1]
+    found = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {x.doc_id: x.text for x in found.collect()} == expected
+
+
+def test_line_dedup_keeps_common_lines_in_new_order(spark):
+    lines = [sentence(i, 12) for i in range(8)]
+    rows = [(1, "\n\n".join(lines)), (2, "\n\n".join(lines[::-1])), (3, "\n\n".join(lines))]
+    found = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {x.doc_id: x.text for x in found.collect()} == {1: rows[0][1], 2: rows[1][1], 3: ""}
+
+
 def test_line_dedup_odd_rows(docs):
     assert line_dedup.remove_repeated_chunks(docs).columns == docs.columns
     assert line_dedup.remove_repeated_chunks(docs).count() == docs.count()
