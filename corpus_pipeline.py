@@ -7,6 +7,7 @@ return the columns of ``documents``; the last returns packed pieces with their t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.common import staged
 from tidewater.llm.line_dedup import remove_repeated_chunks
@@ -29,8 +30,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds."""
-    return remove_repeated_chunks(docs)
+    """Remove passages that an earlier document holds, and documents without words."""
+    return remove_repeated_chunks(docs).filter(F.col("text").rlike(r"\S"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

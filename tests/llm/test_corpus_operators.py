@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import bpe, language_model, line_dedup, near_dups, packing, quality_model, quality_rules, search, token_files, toxicity
 from tidewater.llm.tokens import tokenizer_path
 
@@ -105,6 +106,14 @@ def test_line_dedup_keeps_common_lines_in_new_order(spark):
     assert {x.doc_id: x.text for x in found.collect()} == {1: rows[0][1], 2: rows[1][1], 3: ""}
 
 
+def test_pipeline_drops_copies_that_line_dedup_empties(spark):
+    text = "\n".join(sentence(i, 50 if i % 3 == 0 else 6) for i in range(9))
+    rows = [(1, text), (2, text), (3, text + "\n"), (4, sentence(99)), (5, None), (6, " \n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.line_dedup(spark, docs, "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: text, 4: rows[3][1]}
+
+
 def test_line_dedup_odd_rows(docs):
     assert line_dedup.remove_repeated_chunks(docs).columns == docs.columns
     assert line_dedup.remove_repeated_chunks(docs).count() == docs.count()
