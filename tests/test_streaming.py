@@ -128,6 +128,32 @@ def test_byte_bounded_batches_equal_batch(spark, sf_dir, batch_tables):
     check_tables(spark, t, batch_tables)
 
 
+def test_files_in_any_order_equal_batch(spark, sf_dir, batch_tables):
+    """Events of all times in every file, and definitions in the last one: one file per batch."""
+    log = read_table(spark, sf_dir, "event_log")
+    base = tempfile.mkdtemp(prefix="el-order-")
+    src, staging = os.path.join(base, "log"), os.path.join(base, "staging")
+    os.makedirs(src)
+    definition = F.col("event_type").isin("create_update", "flow_definition")
+    part = F.when(definition & (F.crc32("id") % 3 > 0), 2).otherwise(F.crc32(F.concat("id", F.lit("x"))) % 3)
+    copies = log.filter(F.crc32("id") % 20 == 0).withColumn("_part", F.lit(2))
+    parts = log.withColumn("_part", part.cast("int")).unionByName(copies).persist()
+    for i in range(3):
+        place(parts.filter(F.col("_part") == i).drop("_part"), src, f"part-{i}.parquet", staging)
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_900_000_000 + i * 60, 1_900_000_000 + i * 60))
+    parts.unpersist()
+    t = so.EventLogTables(os.path.join(base, "tables"))
+    so.run_event_log_pipeline(spark, src, read_table(spark, sf_dir, "pipeline_registry"), t, max_bytes_per_trigger=1)
+    for name, got in {
+        "created_runs": so.read_created_runs(spark, t), "bronze": so.read_bronze(spark, t),
+        "errors": so.read_appended_table(spark, t, "errors", obs.ERROR_COLUMNS),
+        "warnings": so.read_appended_table(spark, t, "warnings", obs.WARNING_COLUMNS),
+        "table_metrics": so.read_events_table(spark, t, "table_metrics"), "run_status": so.read_run_status(spark, t),
+        "table_status_per_run": so.read_table_status_per_run(spark, t),
+    }.items():
+        assert rows(got) == rows(batch_tables[name], got.columns), name
+
+
 def test_status_summary_from_silver_equals_batch(spark, sf_dir):
     got = so.status_summary(spark, sf_dir)
     assert rows(got) == rows(obs.status_summary(spark, sf_dir))

@@ -78,18 +78,23 @@ def append_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] |
     out.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
 
-def read_appended(spark: SparkSession, table: str, schema=None, merge_schema: bool = False) -> DataFrame | None:
-    """All complete batch folders of an append table, without the batch column; None when empty.
+def read_appended(spark: SparkSession, table: str, schema=None, merge_schema: bool = False,
+                  before: int | None = None, with_batch: bool = False) -> DataFrame | None:
+    """All complete batch folders of an append table; None when empty.
 
-    ``merge_schema`` unions the columns of batches written with different schemas.
+    ``merge_schema`` unions the columns of batches written with different schemas.  ``before``
+    leaves out that batch and later ones, and ``with_batch`` adds the column ``batch``.
     """
     done = [d for d in list_dirs(spark, table) if d.startswith("batch=") and is_complete(spark, os.path.join(table, d))]
+    done = [d for d in done if before is None or int(d.split("=", 1)[1]) < before]
     if not done:
         return None
     paths = [os.path.join(table, d) for d in sorted(done, key=lambda d: int(d.split("=", 1)[1]))]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
+    if with_batch:
+        reader = reader.option("basePath", table)
     return reader.parquet(*paths)
 
 

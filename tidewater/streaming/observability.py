@@ -10,12 +10,11 @@ micro-batch, keeps these tables current:
 * ``run_status``       keyed: latest non-null value per column by sequence number
 * ``table_status_per_run``  keyed: the same per run and table
 
-Repeated event ids are dropped by streaming deduplication inside a watermark on the event
-time (copies of an event share its timestamp; late rows are at most a few days late), so the
-state kept for it is bounded.  Runs and flow targets are read fresh in every micro-batch:
-bronze is a stream-static join against their state after the batch's own updates, so an
-event is joined to the run and flow definitions known when it arrives (definitions come
-first in a run, and arrive with or before its other events).
+The events themselves are kept in ``events``, and an event that is already there is dropped
+however late its copy arrives.  Copies of an event share its timestamp, so only stored events of
+the same days are compared.  Files and rows may arrive in any order: when a run or flow definition
+arrives after events that need it, all stored events of that run are processed again.  The run is
+then listed in ``reissued``, and readers of append tables skip what earlier batches wrote for it.
 
 Keyed tables store, next to every value column ``c``, the sequence number ``_seq_c`` at which
 it was set.  Merging a batch is then ``max_by(value, seq)`` per key over the old rows plus the
@@ -29,19 +28,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import eventlog as ev
 from tidewater.plans import observability as obs
 from tidewater.streaming.core import KeyedTable, append_batch, read_appended, run_available_now
 
-# Copies of an event carry the same timestamp and arrive close together; rows arrive at most
-# about three days late.  Deduplication state older than this is dropped, and so would be a
-# row arriving later than this behind the newest event seen; the margin keeps that from
-# happening to rows that are merely late.
-DEDUP_WATERMARK = "7 days"
-
 ALL_OUTPUTS = ("runs", "flows", "bronze", "errors", "warnings", "table_metrics", "run_status",
                "table_status_per_run")
 
@@ -124,7 +117,7 @@ BATCH_BYTES = 256 * 1024 ** 3
 def event_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None,
                      max_bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
-    """Event-log files of ``folder`` matching ``pattern`` as a stream, repeated ids dropped.
+    """Event-log files of ``folder`` matching ``pattern`` as a stream.
 
     A micro-batch takes at most ``max_files_per_trigger`` files when given, otherwise files
     up to ``max_bytes_per_trigger`` bytes.
@@ -135,8 +128,12 @@ def event_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.withWatermark("timestamp", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["id"])
+    return reader.parquet(folder)
+
+
+def event_day() -> Column:
+    """Days since 1970 of an event's timestamp, in any session time zone (0 without a timestamp)."""
+    return F.coalesce(F.floor(F.unix_seconds("timestamp") / 86400), F.lit(0)).cast("int")
 
 
 class EventLogBatch:
@@ -152,7 +149,42 @@ class EventLogBatch:
     def keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, self.t.path(name))
 
+    def stored_events(self, before: int) -> DataFrame | None:
+        """Raw events that earlier batches kept."""
+        return read_appended(self.spark, self.t.path("events"), before=before)
+
+    def _store_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the batch's events that are not stored yet, and return them."""
+        rows = (batch.filter(F.col("event_type").isin(ev.BRONZE_EVENT_TYPES)).withColumn("event_day", event_day())
+                .dropDuplicates(["id", "event_type"]))
+        stored = self.stored_events(batch_id)
+        if stored is not None:
+            days = batch.agg(F.min(event_day()).alias("first"), F.max(event_day()).alias("last")).first()
+            known = stored.filter(F.col("event_day").between(days["first"], days["last"])).select(
+                F.col("id").alias("_id"), F.col("event_type").alias("_type"), F.col("event_day").alias("_day"))
+            rows = rows.join(known, F.col("id").eqNullSafe(F.col("_id")) & (F.col("event_type") == F.col("_type"))
+                             & (F.col("event_day") == F.col("_day")), "left_anti")
+        append_batch(rows, self.t.path("events"), batch_id, sort_by=["event_day"])
+        return self.spark.read.schema(rows.schema).parquet(os.path.join(self.t.path("events"), f"batch={batch_id}"))
+
+    def _reissue(self, stored: DataFrame, batch_id: int) -> DataFrame:
+        """Runs with stored events that this batch's run or flow definitions change."""
+        def changed(name: str, view, columns: list[str]) -> DataFrame:
+            now, old = self.keyed(name).read(), self.keyed(name).read(before=batch_id)
+            return view(now).select(*columns).subtract(view(old).select(*columns))
+        runs = changed("runs", created_runs_view, [*obs.RUN_KEYS, "is_internal_run"])
+        flows = changed("flows", lambda state: state, [*obs.RUN_KEYS, "flow_name", "target"])
+        seen = stored.select(F.col("origin.pipeline_id").alias("pipeline_id"), F.col("origin.update_id").alias("pipeline_run_id"),
+                             F.col("origin.flow_name").alias("flow_name"),
+                             F.coalesce("origin.table_name", "origin.dataset_name").alias("own_name"))
+        late = seen.join(runs, obs.RUN_KEYS, "left_semi").unionByName(
+            seen.filter("own_name is null").join(flows, [*obs.RUN_KEYS, "flow_name"], "left_semi"))
+        append_batch(late.select(*obs.RUN_KEYS).distinct(), self.t.path("reissued"), batch_id)
+        return self.spark.read.parquet(os.path.join(self.t.path("reissued"), f"batch={batch_id}"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.outputs - {"runs", "flows"}:
+            batch = self._store_new(batch, batch_id)
         events = obs.prepare_events(batch, ev.BRONZE_EVENT_TYPES, dedupe=False).persist()
         try:
             self._apply(events, batch_id)
@@ -177,6 +209,20 @@ class EventLogBatch:
             return
         standard = obs.build_standard_runs(created_runs_view(runs.read()))
         targets = flow_targets_view(flows.read(), self.registry)
+        stored = self.stored_events(batch_id)
+        late = self._reissue(stored, batch_id) if stored is not None else None
+        again = None
+        if late is not None and not late.isEmpty():
+            again = obs.prepare_events(stored, ev.BRONZE_EVENT_TYPES, dedupe=False).join(late, obs.RUN_KEYS, "left_semi")
+            # the run's new events are in this batch, its earlier ones in the store
+            events = events.unionByName(again)
+
+        def merge_current(merge):
+            """``merge`` without the current rows of runs that are processed again from their first event."""
+            if again is None:
+                return merge
+            return lambda current, updates: merge(
+                None if current is None else current.join(late, obs.RUN_KEYS, "left_anti"), updates)
         bronze = obs.build_bronze_full(events, standard, targets, self.registry).persist()
         try:
             if "bronze" in self.outputs:
@@ -191,18 +237,23 @@ class EventLogBatch:
             if "run_status" in self.outputs:
                 upd = latest_updates(obs.run_status_updates(bronze), obs.RUN_KEYS, "seq_order",
                                      obs.RUN_STATUS_COLUMNS)
-                self.keyed("run_status").upsert(upd, batch_id, merge_latest(obs.RUN_KEYS, obs.RUN_STATUS_COLUMNS))
+                self.keyed("run_status").upsert(upd, batch_id,
+                                                merge_current(merge_latest(obs.RUN_KEYS, obs.RUN_STATUS_COLUMNS)))
             if "table_status_per_run" in self.outputs:
                 keys = [*obs.RUN_KEYS, "table_name"]
                 upd = latest_updates(obs.table_status_updates(bronze), keys, "seq_order", obs.TABLE_STATUS_COLUMNS)
                 self.keyed("table_status_per_run").upsert(upd, batch_id,
-                                                          merge_latest(keys, obs.TABLE_STATUS_COLUMNS))
-            self.after_batch(bronze, batch_id)
+                                                          merge_current(merge_latest(keys, obs.TABLE_STATUS_COLUMNS)))
+            first_seen = bronze
+            if again is not None:
+                before = obs.build_standard_runs(created_runs_view(runs.read(before=batch_id)))
+                first_seen = bronze.join(again.join(before, obs.RUN_KEYS, "left_semi").select("id"), "id", "left_anti")
+            self.after_batch(first_seen, batch_id)
         finally:
             bronze.unpersist()
 
     def after_batch(self, bronze: DataFrame, batch_id: int) -> None:
-        """Hook for work on the batch's bronze rows once every table is updated (none here)."""
+        """Hook for work on events that are new in bronze, once every table is updated (none here)."""
 
 
 def created_runs_view(runs_state: DataFrame) -> DataFrame:
@@ -238,12 +289,23 @@ def read_created_runs(spark: SparkSession, tables: EventLogTables) -> DataFrame:
     return created_runs_view(KeyedTable(spark, tables.path("runs")).read())
 
 
+def read_events_table(spark: SparkSession, tables: EventLogTables, name: str) -> DataFrame | None:
+    """An append table without the rows of runs that a later batch processed again."""
+    df = read_appended(spark, tables.path(name), with_batch=True)
+    reissued = read_appended(spark, tables.path("reissued"), with_batch=True)
+    if df is None or reissued is None:
+        return df if df is None else df.drop("batch")
+    last = reissued.groupBy(*obs.RUN_KEYS).agg(F.max("batch").alias("_reissued"))
+    return (df.join(last, obs.RUN_KEYS, "left").filter("_reissued is null or batch >= _reissued")
+            .select(*[c for c in df.columns if c != "batch"]))
+
+
 def read_bronze(spark: SparkSession, tables: EventLogTables) -> DataFrame:
-    return read_appended(spark, tables.path("bronze")).select(*obs.BRONZE_COLUMNS)
+    return read_events_table(spark, tables, "bronze").select(*obs.BRONZE_COLUMNS)
 
 
 def read_appended_table(spark: SparkSession, tables: EventLogTables, name: str, columns: list[str]) -> DataFrame:
-    df = read_appended(spark, tables.path(name))
+    df = read_events_table(spark, tables, name)
     if df is None:
         raise ValueError(f"table {name!r} has no rows yet")
     return df.select(*columns)
@@ -290,7 +352,7 @@ def events_warnings(spark: SparkSession, root: str) -> DataFrame:
 
 def events_table_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = run_over_folder(spark, root, ("runs", "flows", "table_metrics"))
-    return read_appended(spark, t.path("table_metrics"))
+    return read_events_table(spark, t, "table_metrics")
 
 
 def run_status(spark: SparkSession, root: str) -> DataFrame:
