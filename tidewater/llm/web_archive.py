@@ -71,7 +71,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("key", F.when(F.octet_length("payload") >= min_bytes, F.sha2("payload", 256)))
-    first = rows.filter("key is not null").groupBy("key").agg(F.min("page_id").alias("first"))
+    # only payloads with copies are looked up; written out, their number is known before the join is planned
+    copies = rows.filter("key is not null").groupBy("key").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    first = staged(copies.filter("n > 1").select("key", "first"), "copied-payloads")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
