@@ -33,9 +33,8 @@ BOUNDARY = b"\n" + START                     # no header line can begin like thi
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.I)
 
-_PARTS = "file string, split long, size long, starts binary, nexts binary, ends binary"
+_PARTS = "file string, split long, size long, starts binary, nexts binary"
 _LINKS = "file string, split long, position long, last long, next long"
-_PIECES = "file string, split long, position long, record long, complete boolean"
 RECORDS = ("file string, position long, record_type string, record_id string, refers_to string, target_uri string, "
            "payload_digest string, payload_bytes long, payload binary")
 
@@ -96,23 +95,22 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").cast("binary").alias("value"))
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, int, bytes]]:
-    """(file and split), start and end counted from the split's first boundary, and text of each piece.
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, int, bytes, list]]:
+    """File and split, start and end counted from the split's first boundary, text, and further columns of each piece.
 
     A piece starts with its boundary, except the first of a file, so that the pieces of a file tile it without gaps.
     """
-    key, at = None, 0
+    key, at, more = None, 0, []
     for batch in batches:
         for i in range(batch.num_rows):
             now = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
             value = batch.column(2)[i].as_py()
             if now != key:
-                key, at = now, 0
-            else:
+                more = [column[i].as_py() for column in batch.columns[3:]]
+            if now == key or now[1] > 0:
                 value = BOUNDARY + value
-            if at == 0 and now[1] > 0:
-                value = BOUNDARY + value
-            yield key, at, at + len(value), value
+            key, at = now, at if now == key else 0
+            yield key, at, at + len(value), value, more
             at += len(value)
 
 
@@ -126,47 +124,39 @@ def successor(value: bytes) -> int:
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per part of a file: its size, where records may start in it, and where their successors would."""
     def part() -> pa.RecordBatch:
-        blobs = [np.array(x, np.int64).tobytes() for x in (starts, nexts, ends)]
-        return pa.RecordBatch.from_arrays([pa.array([key[0]]), pa.array([key[1]]), pa.array([ends[-1]]), *[pa.array([b], pa.binary()) for b in blobs]],
-                                          [c.split()[0] for c in _PARTS.split(", ")])
-
-    key, starts, nexts, ends = None, [], [], []
-    for now, start, end, value in _placed(batches):
-        if now != key and key:
-            yield part()
+        blobs = [pa.array([np.array(x, np.int64).tobytes()], pa.binary()) for x in (starts, nexts)]
+        return pa.RecordBatch.from_arrays([pa.array([key[0]]), pa.array([key[1]]), pa.array([size]), *blobs], [c.split()[0] for c in _PARTS.split(", ")])
+
+    key, size, starts, nexts = None, 0, [], []
+    for now, start, end, value, _ in _placed(batches):
         if now != key:
-            key, starts, nexts, ends = now, [], [], []
+            if key:
+                yield part()
+            key, starts, nexts = now, [], []
         skip = value.startswith(b"\n")              # the line end before a record belongs to its predecessor
         jump = successor(value[skip:])
         starts.append(start + skip)
         nexts.append(start + skip + jump if jump > 0 else -1)
-        ends.append(end)
+        size = end
     if key:
         yield part()
 
 
-def _columns(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """File, split, first position and size of every part, and its three arrays with positions in the file."""
-    for row in batch.to_pylist():
-        starts, nexts, ends = (np.frombuffer(row[c], np.int64) for c in ("starts", "nexts", "ends"))
-        yield row, starts + row["base"], np.where(nexts < 0, -1, nexts + row["base"]), ends + row["base"]
-
-
 def _follow_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each candidate, where its chain leaves the part, and the last record before that."""
     for batch in batches:
-        for row, starts, nexts, _ in _columns(batch):
+        for row in batch.to_pylist():
+            starts, nexts = (np.frombuffer(row[c], np.int64) for c in ("starts", "nexts"))
             place = {p: i for i, p in enumerate(starts.tolist())}
-            out, last = nexts.copy(), starts.copy()
+            out, last = np.where(nexts < row["size"], -1, nexts), starts.copy()
             for i in range(len(starts) - 1, -1, -1):
                 if nexts[i] in place:
                     out[i], last[i] = out[place[nexts[i]]], last[place[nexts[i]]]
-                elif nexts[i] < row["base"] + row["size"]:
-                    out[i] = -1
-            n = len(starts)
-            yield pa.RecordBatch.from_arrays([pa.array([row["file"]] * n), pa.array(np.full(n, row["split"])), pa.array(starts), pa.array(last), pa.array(out)],
-                                             [c.split()[0] for c in _LINKS.split(", ")])
+            n, known = len(starts), out >= 0
+            columns = [pa.array([row["file"]] * n), pa.array(np.full(n, row["split"])), *(pa.array(x + row["base"]) for x in (starts, last, out))]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _LINKS.split(", ")]).filter(pa.array(known))
 
 
 def _reached(links: DataFrame, rounds: int) -> DataFrame:
@@ -181,29 +171,13 @@ def _reached(links: DataFrame, rounds: int) -> DataFrame:
     return here
 
 
-def _assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The record that every piece of a part belongs to, and whether the piece holds the whole of it."""
-    for batch in batches:
-        for row, starts, nexts, ends in _columns(batch):
-            owner, expected = row["before"], row["entry"]
-            owners, complete = np.empty(len(starts), np.int64), np.zeros(len(starts), bool)
-            for i in range(len(starts)):
-                if starts[i] == expected:
-                    owner, expected = starts[i], nexts[i]
-                    complete[i] = ends[i] >= expected - 1
-                owners[i] = owner
-            n, first = len(starts), np.append(0, ends[:-1] - row["base"])
-            yield pa.RecordBatch.from_arrays([pa.array([row["file"]] * n), pa.array(np.full(n, row["split"])), pa.array(first), pa.array(owners), pa.array(complete)],
-                                             [c.split()[0] for c in _PIECES.split(", ")])
-
-
 def _locate(lines: DataFrame) -> DataFrame:
-    """For every piece of every file, the position of the record that it belongs to."""
+    """For every part of every file its position, its first record (-1 if it has none), the record that reaches into it, and
+    whether it shares a record with another part."""
     parts = staged(lines.mapInArrow(_find_candidates, _PARTS), "archive-parts")
     by_file = Window.partitionBy("file").orderBy("split")
-    places = parts.select("file", "split", (F.sum("size").over(by_file) - F.col("size")).alias("base"))
-    parts = parts.join(places, ["file", "split"])
-    links = parts.mapInArrow(_follow_inside, _LINKS).filter("next >= 0")
+    places = parts.select("file", "split", "size", (F.sum("size").over(by_file) - F.col("size")).alias("base"))
+    links = parts.drop("size").join(places, ["file", "split"]).mapInArrow(_follow_inside, _LINKS)
     # a chain can enter a part only where another part's chain leads, or at the start of the file
     targets = links.select("file", F.col("next").alias("position")).distinct()
     links = staged(links.filter("position = 0").union(links.filter("position > 0").join(targets, ["file", "position"], "left_semi").select(*links.columns)), "links")
@@ -213,11 +187,13 @@ def _locate(lines: DataFrame) -> DataFrame:
     broken = sizes.join(reached, ["file", "position"], "left_anti").select("file").limit(5).collect()
     if broken:
         raise ValueError(f"damaged archives, whose records do not reach the end of the file: {', '.join(r[0] for r in broken)}")
-    entries = links.join(reached, ["file", "position"]).select("file", "split", F.col("position").alias("entry"), "last")
-    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    entries = places.join(entries, ["file", "split"], "left").select(
-        "file", "split", F.coalesce("entry", F.lit(-2)).alias("entry"), F.coalesce(F.last("last", ignorenulls=True).over(earlier), F.lit(0)).alias("before"))
-    return parts.join(entries, ["file", "split"]).mapInArrow(_assign, _PIECES)
+    entered = links.join(reached, ["file", "position"]).select("file", "split", F.col("position").alias("entry"), "last")
+    begins_inside = ~F.col("entry").eqNullSafe(F.col("base") + F.when(F.col("base") > 0, 1).otherwise(0))
+    found = places.join(entered, ["file", "split"], "left").select(
+        "file", "split", "base", F.coalesce("entry", F.lit(-1)).alias("entry"),
+        F.coalesce(F.last("last", ignorenulls=True).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1)).alias("before"),
+        (begins_inside | F.coalesce(F.lead(begins_inside).over(by_file), F.lit(False))).alias("shared"))
+    return staged(found, "archive-entries")
 
 
 # ---- reading -----------------------------------------------------------------------------------
@@ -243,33 +219,64 @@ def parse(value: bytes) -> dict:
             "payload_digest": found, "payload_bytes": len(payload), "payload": payload}
 
 
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, bool, bytes]]:
+    """File and position of a record, position of these bytes, whether they are all of it, and the bytes."""
+    key, record, started, expected, at, held = None, -1, False, -1, 0, []
+    for now, start, end, value, (base, entry, before) in _placed(batches):
+        if now != key:
+            if held:
+                yield key[0], record, at, False, b"".join(held)
+            key, record, started, expected, at, held = now, before, False, entry, base, []
+        skip = value.startswith(b"\n")
+        if base + start + skip == expected:
+            if held:
+                yield key[0], record, at, False, b"".join(held)
+            record, started, at, held = expected, True, expected, []
+            value = value[skip:]
+            expected += successor(value)
+        held.append(value)
+        if started and base + end >= expected - 1:     # the last line end may belong to the next boundary
+            yield key[0], record, at, True, b"".join(held)
+            held = []
+    if held:
+        yield key[0], record, at, False, b"".join(held)
+
+
+_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+_SCHEMA = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, RECORDS.split(", "))])
+
+
+def _batch(file: str, position: int, value: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"file": file, "position": position, **parse(value)}], _SCHEMA)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the uncompressed archives under ``path``, with the columns of ``RECORDS``.
 
     Revisits have no payload of their own; their size and digest are those of the page that they stand for.
     """
     lines = _lines(spark, path)
-    pieces = _locate(lines)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, split), start, _, value in _placed(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([split]), pa.array([start]), pa.array([value], pa.binary())],
-                                             ["file", "split", "position", "value"])
-
-    texts = lines.mapInArrow(place, "file string, split long, position long, value binary").join(pieces, ["file", "split", "position"])
-    # payloads that hold a boundary were cut there
-    cut = (texts.filter("not complete").groupBy("file", "record")
-           .agg(F.array_sort(F.collect_list(F.struct("split", "position", F.col("value").cast("string").alias("value")))).alias("cut"))
-           .select("file", "record", F.array_join("cut.value", "").cast("binary").alias("value")))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[c.split()[1]]) for c in RECORDS.split(", ")])
-        for batch in batches:
-            for i in range(batch.num_rows):
-                file, position, value = (column[i].as_py() for column in batch.columns)
-                yield pa.RecordBatch.from_pylist([{"file": file, "position": position, **parse(value.removeprefix(b"\n"))}], schema)
-
-    return texts.filter("complete").select("file", "record", "value").union(cut).mapInArrow(read, RECORDS)
+    # one short row per part: at 128 MB a part, about a millionth of the archives
+    entries = F.broadcast(_locate(lines))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(file, record, value) for file, record, _, complete, value in _assembled(batches) if complete)
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, record, at, complete, value in _assembled(batches):
+            if not complete:
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([record]), pa.array([at]), pa.array([value], pa.binary())],
+                                                 ["file", "record", "at", "value"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(*(column[i].as_py() for column in batch.columns)) for batch in batches for i in range(batch.num_rows))
+
+    columns = ["file", "split", "value", "base", "entry", "before"]
+    located = lines.join(entries, ["file", "split"])
+    pieces = located.filter("shared").select(*columns).mapInArrow(shared, "file string, record long, at long, value binary")
+    cut = pieces.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", F.col("value").cast("string").alias("value")))).alias("cut"))
+    return located.select(*columns).mapInArrow(whole, RECORDS).union(
+        cut.select("file", "record", F.array_join("cut.value", "").cast("binary").alias("value")).mapInArrow(joined, RECORDS))
 
 
 def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
