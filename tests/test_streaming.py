@@ -157,3 +157,22 @@ def test_files_in_any_order_equal_batch(spark, sf_dir, batch_tables):
 def test_status_summary_from_silver_equals_batch(spark, sf_dir):
     got = so.status_summary(spark, sf_dir)
     assert rows(got) == rows(obs.status_summary(spark, sf_dir))
+
+
+@pytest.mark.parametrize("order", [("a", "b"), ("b", "a")])
+def test_overlapping_logs_equal_their_union(spark, sf_dir, batch_tables, order):
+    """Two logs that share the middle third of the events, and definitions that only one of them holds."""
+    log = read_table(spark, sf_dir, "event_log")
+    base = tempfile.mkdtemp(prefix="el-logs-")
+    part = F.crc32("id") % 3
+    for name, events in (("a", log.filter(part < 2)), ("b", log.filter(part > 0))):
+        events.write.parquet(os.path.join(base, name))
+    t = so.EventLogTables(os.path.join(base, "tables"))
+    registry = read_table(spark, sf_dir, "pipeline_registry")
+    so.run_event_logs(spark, {name: os.path.join(base, name) for name in order}, registry, t)
+    bronze = so.read_bronze(spark, t)
+    assert rows(bronze) == rows(batch_tables["bronze"])
+    assert rows(so.read_run_status(spark, t)) == rows(batch_tables["run_status"])
+    assert rows(so.read_events_table(spark, t, "errors")) == rows(batch_tables["errors"])
+    for name in order:
+        assert os.listdir(os.path.join(t.checkpoint_of(name), "commits"))

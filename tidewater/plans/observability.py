@@ -931,6 +931,26 @@ LEFT JOIN ne ON ne.pipeline_id = l.pipeline_id AND ne.pipeline_run_id = l.pipeli
 LEFT JOIN nw ON nw.pipeline_id = l.pipeline_id AND nw.pipeline_run_id = l.pipeline_run_id
 """
 
+PIPELINE_STATUS_SQL = f"""
+WITH rs AS (
+  SELECT *, struct_pack(t := updated_at, r := pipeline_run_id) AS o,
+         coalesce(latest_error_message, '') AS message, coalesce(latest_error_code, '') AS code
+  FROM ({RUN_STATUS_SQL}) s)
+SELECT pipeline_id,
+       arg_max(pipeline_run_id, o) AS latest_pipeline_run_id,
+       arg_max(latest_state, o) FILTER (WHERE latest_state IS NOT NULL) AS latest_pipeline_run_state,
+       arg_max(create_time, o) FILTER (WHERE create_time IS NOT NULL) AS latest_pipeline_run_create_time,
+       arg_max(end_time, o) FILTER (WHERE end_time IS NOT NULL) AS latest_pipeline_run_end_time,
+       arg_max(message, o) AS latest_error_message, arg_max(code, o) AS latest_error_code,
+       arg_max(pipeline_run_id, o) FILTER (WHERE latest_state = 'COMPLETED') AS latest_successful_run_id,
+       arg_max(end_time, o) FILTER (WHERE latest_state = 'COMPLETED' AND end_time IS NOT NULL) AS latest_successful_run_end_time,
+       arg_max(pipeline_run_id, o) FILTER (WHERE latest_state = 'FAILED') AS latest_failed_run_id,
+       arg_max(end_time, o) FILTER (WHERE latest_state = 'FAILED' AND end_time IS NOT NULL) AS latest_failed_run_end_time,
+       arg_max(message, o) FILTER (WHERE latest_state = 'FAILED') AS latest_failed_run_error_message,
+       max(updated_at) AS updated_at
+FROM rs GROUP BY pipeline_id
+"""
+
 MONITORED_TABLES_SQL = f"""
 SELECT DISTINCT pipeline_id, table_name FROM ({EVENT_LOGS_BRONZE_SQL}) b WHERE table_name IS NOT NULL
 """
