@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.plans import ingest
 from tidewater.streaming import config_ingest as ci
 from tidewater.streaming import ingest as sing
 
@@ -91,3 +92,80 @@ def test_csv_schema_inferred_once_and_widened_on_restart(spark):
     assert got[10002]["rescued_data"] == '{"fare_amount":"n/a","_extra_1":"extra"}'
     assert got[10003]["tip_amount"] == 1.25 and got[10003]["note"] is None
     assert sorted(got) == [10001, 10002, 10003]
+
+
+def target(name, fmt, folder, hints=None, mode=None, **options):
+    return {"name": name, "format": fmt, "source_path": folder, "schema_hints": hints, "schema_evolution_mode": mode,
+            "format_options": [{"key": k, "value": v} for k, v in options.items()]}
+
+
+def rows_of(spark, tables, name, *columns):
+    return sorted(map(tuple, ci.read_target(spark, tables, name).select(*columns).collect()), key=repr)
+
+
+def test_csv_options_are_those_of_the_reader(spark, tmp_path):
+    landing, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    write(f"{landing}/csv/a.csv", "id|note|n\r\n1|'a|b'|5\r\n2|'two\nlines'|NA\r\n3||x\r\n", 1_790_000_000)
+    write(f"{landing}/csv/b.csv", "n|id\n7|4\n8\n9|5|more|\n", 1_790_000_100)
+    cfg = target("t", "csv", "/csv/", "id int, n int", "rescue", Delimiter="|", quote="'", multiLine="true", nullValue="NA")
+    assert ci.ingest_target(spark, cfg, landing, tables) == ("ok", None)
+    assert rows_of(spark, tables, "t", "id", "n", "rescued_data", "corrupt_record") == sorted([
+        (1, 5, '{"note":"a|b"}', None), (2, None, '{"note":"two\\nlines"}', None), (3, None, '{"n":"x"}', None),
+        (4, 7, None, None), (None, 8, None, None), (5, 9, '{"_extra_1":"more"}', "9|5|more|")], key=repr)
+
+
+def test_quoted_cells_and_bytes_that_are_not_text(spark, tmp_path):
+    landing, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    os.makedirs(f"{landing}/csv")
+    (tmp_path / "in/csv/a.csv").write_bytes(b'\xef\xbb\xbfname,zip\n"Smith, ""Jo""",7\nbad\xff,8\n')
+    os.makedirs(f"{landing}/landing/raw/orders")
+    (tmp_path / "in/landing/raw/orders/a.json").write_bytes(b'{"customer_name": "A\xff", "order_number": 1}\n\xfe\n{"order_number": 2}\n')
+    ci.ingest_target(spark, target("t", "csv", "/csv/", escape='"'), landing, tables)
+    got = rows_of(spark, tables, "t", "name", "zip")
+    assert ('Smith, "Jo"', 7) in got and len(got) == 2 and got[1][1] == 8
+    sing.ingest_orders(spark, landing, tables)
+    assert sorted((r.order_number or 0, r.customer_name) for r in sing.read_orders_raw(spark, tables).collect()) == [(0, None), (1, "A\ufffd"), (2, None)]
+
+
+def test_every_format_gains_new_columns(spark, tmp_path):
+    """Each further file has a new column, also when there are more of them than a few; hinted types hold."""
+    landing, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    names = [f"c{i}" for i in range(6)]
+    for i in range(1, len(names) + 1):
+        values = {c: i * 10 + j for j, c in enumerate(names[:i])}
+        write(f"{landing}/json/{i}.json", str(values).replace("'", '"') + "\n", 1_790_000_000 + i)
+        write(f"{landing}/csv/{i}.csv", ",".join(values) + "\n" + ",".join(map(str, values.values())) + "\n", 1_790_000_000 + i)
+        spark.createDataFrame([tuple(values.values())], list(values)).coalesce(1).write.parquet(f"{landing}/parquet/{i}")
+    expected = sorted([tuple([float(i * 10)] + [i * 10 + j if j < i else None for j in range(1, len(names))]) for i in range(1, len(names) + 1)], key=repr)
+    for fmt in ("json", "csv", "parquet"):
+        cfg = target(fmt, fmt, f"/{fmt}/", "c0 double", "addNewColumns", maxFilesPerTrigger="1")
+        ci.ingest_target(spark, cfg, landing, tables)
+        assert rows_of(spark, tables, fmt, *names) == expected, fmt
+        ci.ingest_target(spark, cfg, landing, tables)
+        assert ci.read_target(spark, tables, fmt).count() == len(names)
+
+
+def test_lists_of_records_and_columns_that_do_not_fit(spark, tmp_path):
+    landing, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    write(f"{landing}/json/a.json", '[{"a": 1,\n "b": "x"}, {"a": "y"}]', 1_790_000_000)
+    write(f"{landing}/json/b.json", '{"a": 3}', 1_790_000_001)
+    ci.ingest_target(spark, target("j", "json", "/json/", "a int", "rescue", multiLine="true"), landing, tables)
+    assert rows_of(spark, tables, "j", "a", "rescued_data") == [(1, '{"b":"x"}'), (3, None), (None, '{"a":"y"}')]
+    spark.createDataFrame([("5", 1), ("z", None)], "a string, other int").write.parquet(f"{landing}/parquet/1")
+    ci.ingest_target(spark, target("p", "parquet", "/parquet/", "a int", "rescue"), landing, tables)
+    assert rows_of(spark, tables, "p", "a", "rescued_data") == [(5, '{"other":1}'), (None, '{"a":"z"}')]
+    with pytest.raises(Exception, match="NewFieldsFound"):
+        ci.ingest_target(spark, target("f", "parquet", "/parquet/", "a int", "failOnNewColumns"), landing, tables)
+    ci.ingest_target(spark, target("n", "parquet", "/parquet/", "a string", "none"), landing, tables)
+    assert ci.read_target(spark, tables, "n").columns == ["a", "source_file"]
+
+
+def test_missing_targets_are_created(spark, tmp_path):
+    config = [("late", "CSV", "/in/late/", "a int, b string", "rescue"), ("here", "json", "/in/here/", "a int", None), ("bare", "parquet", "/in/bare/", None, None)]
+    columns = "name string, format string, source_path string, schema_hints string, schema_evolution_mode string"
+    files = spark.createDataFrame([("/in/here/x.json",)], "path string")
+    got = ingest.create_empty_targets(spark, spark.createDataFrame(config, columns), files, str(tmp_path))
+    expected = [("late", "a", "int", 1), ("late", "b", "string", 2), ("late", "rescued_data", "string", 3), ("late", "corrupt_record", "string", 4)]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    table = spark.read.parquet(str(tmp_path / "late"))
+    assert (table.columns, table.count(), os.listdir(tmp_path)) == (["a", "b", "rescued_data", "corrupt_record"], 0, ["late"])

@@ -169,17 +169,6 @@ SELECT o_orderkey, o_custkey FROM orders
 WHERE o_custkey IS NOT NULL AND o_custkey NOT IN (SELECT c_custkey FROM customer)
 """
 
-ABOVE_AVERAGE_RETURNS_SQL = """
-WITH y AS (SELECT year(min(l_shipdate)) AS yr FROM lineitem),
-ctr AS (
-  SELECT o_custkey, l_suppkey, sum(l_extendedprice) AS ctr
-  FROM lineitem JOIN orders ON l_orderkey = o_orderkey, y
-  WHERE l_returnflag = 'R' AND year(l_shipdate) = y.yr GROUP BY 1, 2)
-SELECT DISTINCT c_custkey, c_name FROM ctr c1 JOIN customer ON c_custkey = c1.o_custkey
-WHERE c1.ctr > (SELECT avg(ctr) * 1.2 FROM ctr c2 WHERE c2.l_suppkey = c1.l_suppkey)
-ORDER BY c_custkey LIMIT 100
-"""
-
 # Weekday totals of each week of the first order year over the same weekday 53 weeks later.
 WEEKLY_SALES_RATIO_SQL = """
 WITH w AS (

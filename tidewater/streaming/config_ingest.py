@@ -4,18 +4,16 @@ A config row names the target, the file format (csv, json, parquet, avro; any ca
 source folder inside the landing area, reader options (unknown keys dropped, key case
 ignored), schema hints (a DDL column list) and a schema evolution mode:
 
-* ``rescue``          hinted columns only; anything else in a record goes to ``rescued_data``
-* ``addNewColumns``   like rescue for values that do not fit, and new columns are added
-                      (CSV: stored schema widened on restart)
-* ``failOnNewColumns`` a record with an unknown field fails the stream
-* ``none`` / unset    unknown fields are ignored
-
-JSON and CSV are read as a ``binaryFile`` stream and parsed with native expressions, so
-records that are not valid JSON are captured in ``corrupt_record`` instead of being lost.
-Parquet uses Spark's own parquet stream.  Avro needs the external spark-avro package and fails
-with a clear message when it is missing.  A target whose folder has no file yet gets an empty
-table with the hinted columns plus the rescue / corrupt-record columns, and the same stream
-picks up files that land later.
+* ``rescue``          columns that the table lacks, and values that do not fit, go to ``rescued_data``
+* ``addNewColumns``   like rescue for values that do not fit, and new columns are added on restart; this holds
+                      where no mode is set
+* ``failOnNewColumns`` a file with an unknown column fails the stream
+* ``none``            unknown columns are ignored
+
+Each format is read by Spark's own reader, with the options of the config.  Records that are not valid JSON, and CSV
+lines longer than their header, are captured in ``corrupt_record``.  Avro needs the external spark-avro package and fails
+with a clear message when it is missing.  A target whose folder has no file yet gets an empty table with the hinted columns
+plus the rescue / corrupt-record columns, and the same stream picks up files that land later.
 
 With ``archive_root`` the file source moves every file it has committed to
 ``<archive_root>/<target>/...`` (``cleanSource=archive``), so the landing area only holds
@@ -27,73 +25,19 @@ rule on that folder; ``archived_files`` lists them with the time they expire.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.sources import files as fs
-from tidewater.streaming.core import _fs, append_batch, read_appended, run_available_now
-from tidewater.streaming.ingest import BINARY_FILE_SCHEMA, has_files, ingest_csv, landed_paths
+from tidewater.streaming.core import _fs, read_appended
+from tidewater.streaming.ingest import has_files, ingest_files
 
 ARCHIVE_RETENTION = "1 day"
 SUMMARY_SCHEMA = "name string, format string, status string, message string, num_rows bigint, columns string"
 
 
-class NewFieldsFound(Exception):
-    """A record carried a field that a failOnNewColumns target does not declare."""
-
-
-def json_records(files: DataFrame, schema: StructType, mode: str | None) -> DataFrame:
-    """One row per non-empty line: hinted fields, rescued values, corrupt-record text, source file."""
-    lines = fs.file_lines(files).filter(F.trim("line") != "")
-    as_map = F.from_json("line", "map<string,string>", {"mode": "PERMISSIVE"})
-    names = [f.name for f in schema.fields]
-    with_corrupt = StructType(list(schema.fields) + [StructField("_corrupt", StringType())])
-    typed = F.from_json("line", with_corrupt, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    j = lines.select("path", "line", typed.alias("j"), as_map.alias("m"))
-    corrupt = F.col("m").isNull()
-    out = [F.when(~corrupt, F.col("j")[n]).alias(n) for n in names]
-    m = (mode or "").lower()
-    unknown = F.map_filter("m", lambda k, v: ~k.isin(names)) if names else F.col("m")
-    if m in ("rescue", "addnewcolumns"):
-        rescued = unknown
-        if names:
-            mistyped = F.filter(F.array(*[F.when(F.col("j")[n].isNull() & F.col("m")[n].isNotNull(),
-                                                 F.struct(F.lit(n).alias("k"), F.col("m")[n].alias("v")))
-                                          for n in names]), lambda x: x.isNotNull())
-            rescued = F.map_concat(unknown, F.map_from_entries(mistyped))
-        out.append(F.when(~corrupt & (F.size(rescued) > 0), F.to_json(rescued)).alias("rescued_data"))
-    out.append(F.when(corrupt, F.col("line")).alias("corrupt_record"))
-    out.append((F.size(unknown) if m == "failonnewcolumns" else F.lit(0)).alias("_n_unknown"))
-    out.append(F.col("path").alias("source_file"))
-    return j.select(*out)
-
-
-def _json_batch(table: str, schema: StructType, mode: str | None, landing_root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = json_records(landed_paths(batch, landing_root), schema, mode).persist()
-        try:
-            if (mode or "").lower() == "failonnewcolumns" and rows.filter(F.col("_n_unknown") > 0).limit(1).count():
-                raise NewFieldsFound("records hold fields not in the schema hints (failOnNewColumns)")
-            append_batch(rows.drop("_n_unknown"), table, batch_id)
-        finally:
-            rows.unpersist()
-    return handle
-
-
-def _file_stream(spark: SparkSession, fmt: str, folder: str, glob: str | None, options: dict[str, str],
-                 archive: str | None, schema: StructType | str):
-    r = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    if "maxfilespertrigger" in options:
-        r = r.option("maxFilesPerTrigger", options["maxfilespertrigger"])
-    if archive:
-        r = r.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    return r.load(folder)
-
-
 def ingest_target(spark: SparkSession, cfg: dict, landing_root: str, tables_root: str,
                   archive_root: str | None = None) -> tuple[str, str | None]:
     """Run the stream of one target over all files available now; returns (status, message)."""
@@ -103,7 +47,6 @@ def ingest_target(spark: SparkSession, cfg: dict, landing_root: str, tables_root
     options = fs.merged_options(fmt, cfg.get("format_options"))
     folder = os.path.join(landing_root, cfg["source_path"].strip("/"))
     table = os.path.join(tables_root, name)
-    ckpt = os.path.join(tables_root, "_checkpoints", name)
     archive = os.path.join(archive_root, name) if archive_root else None
     fs.check_format_available(spark, fmt)
     glob = {"json": "*.json", "csv": "*.csv", "parquet": "*.parquet", "avro": "*.avro"}[fmt]
@@ -118,23 +61,7 @@ def ingest_target(spark: SparkSession, cfg: dict, landing_root: str, tables_root
             # Nothing to declare yet: the stream starts once a file or a hint gives it columns.
             return status, "no files and no schema hints yet"
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(table, "batch=-1"))
-    if fmt == "json":
-        schema = StructType.fromDDL(hints) if hints and hints.strip() else StructType([])
-        stream = _file_stream(spark, "binaryFile", folder, glob, options, archive, BINARY_FILE_SCHEMA)
-        run_available_now(stream.writeStream.foreachBatch(_json_batch(table, schema, mode, landing_root)), ckpt, name)
-    elif fmt == "csv":
-        delimiter = options.get("delimiter", options.get("sep", ","))
-        ingest_csv(spark, landing_root, cfg["source_path"], tables_root, name, hints, delimiter, archive=archive)
-    else:
-        if status == "empty":
-            schema = fs.placeholder_schema(fmt, hints, mode)
-        else:
-            schema = spark.read.format(fmt).option("recursiveFileLookup", "true").option("pathGlobFilter", glob) \
-                .load(folder).schema
-        stream = _file_stream(spark, fmt, folder, glob, options, archive, schema)
-        out = stream.select("*", F.col("_metadata.file_path").alias("source_file"))
-        run_available_now(out.writeStream.format("parquet").option("path", os.path.join(table, "stream")),
-                          ckpt, name)
+    ingest_files(spark, fmt, landing_root, cfg["source_path"], tables_root, name, hints, (mode or "addNewColumns").lower(), options, archive)
     return status, None
 
 
@@ -151,8 +78,9 @@ def ingest_all(spark: SparkSession, config: DataFrame, landing_root: str, tables
         try:
             status, message = ingest_target(spark, cfg, landing_root, tables_root, archive_root)
         except Exception as exc:
-            text = str(exc)
-            cause = next((ln for ln in text.splitlines() if "NewFieldsFound" in ln), text.splitlines()[0])
+            lines = str(exc).splitlines() or [type(exc).__name__]
+            # a failed stream reports the Python error inside its own message
+            cause = next((ln for ln in reversed(lines) if re.match(r"[\w.]+(Error|Exception|Found): ", ln)), lines[0])
             status, message = "failed", cause.strip()[:500]
         table = read_target(spark, tables_root, cfg["name"])
         n = table.count() if table is not None else None
@@ -163,14 +91,8 @@ def ingest_all(spark: SparkSession, config: DataFrame, landing_root: str, tables
 
 
 def read_target(spark: SparkSession, tables_root: str, name: str) -> DataFrame | None:
-    """The rows of one target table (all batch folders, or the parquet stream output)."""
-    table = os.path.join(tables_root, name)
-    appended = read_appended(spark, table, merge_schema=True)
-    fsys, p = _fs(spark, os.path.join(table, "stream", "_spark_metadata"))
-    if fsys.exists(p):
-        streamed = spark.read.parquet(os.path.join(table, "stream"))
-        return streamed if appended is None else appended.unionByName(streamed, allowMissingColumns=True)
-    return appended
+    """The rows of one target table; rows from before a column was added have it as null."""
+    return read_appended(spark, os.path.join(tables_root, name), merge_schema=True)
 
 
 def archived_files(spark: SparkSession, archive_root: str, retention: str = ARCHIVE_RETENTION) -> DataFrame:
