@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tidewater.llm.common import documents, fold, labelled_sample, logistic_fit, staged, texts
 from tidewater.sources.tables import read_table
@@ -50,25 +51,35 @@ def steps(word: str) -> list[str]:
     return [*(word[:i] for i in range(min(len(word), LONGEST) + 1)), word[:LONGEST] + END]
 
 
+def expression_hash(part: str) -> int:
+    """The hash that Spark's ``xxhash64`` gives a text, as an unsigned number."""
+    return xxh64_intdigest(part.encode(), 42)
+
+
 @dataclass
 class ToxicityModel:
-    """``step`` has the log-ratio (toxic over ordinary) of reaching an expression from the one before it,
-    ``leave`` that of going on to something never counted."""
+    """Log-ratios (toxic over ordinary) by the hash of an expression: ``step`` of reaching it from the one before it, and
+    ``leave`` of going on from it to something too rare to tell."""
 
-    step: dict[str, float]
-    leave: dict[str, float]
+    hashes: np.ndarray
+    step: np.ndarray
+    leave: np.ndarray
     curve: np.ndarray
     known: dict[str, float] = field(default_factory=dict)
+    table: dict[int, tuple[float, float]] = field(default_factory=dict)
 
     def ratio(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            found, before = 0.0, ""
+            if not self.table:
+                self.table = dict(zip(self.hashes.tolist(), zip(self.step.tolist(), self.leave.tolist())))
+            found, leave = 0.0, self.table.get(expression_hash(""), (0.0, 0.0))[1]
             for part in steps(word)[1:]:
-                if part not in self.step:
-                    found += self.leave.get(before, 0.0)
+                step = self.table.get(expression_hash(part))
+                if step is None:
+                    found += leave
                     break
-                found, before = found + self.step[part], part
+                found, leave = found + step[0], step[1]
             if len(self.known) >= MEMORY:
                 self.known.clear()
             self.known[word] = found
@@ -94,25 +105,22 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             pa.array([n[p] for p in parts], pa.int64()) for n in counts], ["part", "ordinary", "toxic"])
 
 
-def _ratios(counts: dict[str, tuple[int, int]]) -> tuple[dict[str, float], dict[str, float]]:
-    """Discounted, backed-off log-ratios from the document counts of both classes."""
-    start = {"": counts.get("", (0, 0))}
-    before = {p: p[:-1] for p in counts if p}
-    inner: dict[str, np.ndarray] = {}
-    for part, parent in before.items():
-        kept = np.maximum(np.array(counts[part]) - DISCOUNT, 0)
-        inner.setdefault(parent, np.zeros(3))[:] += [*kept, sum(counts[part])]
+def _ratios(counts: DataFrame) -> DataFrame:
+    """Discounted, backed-off log-ratios: ``hash``, ``step`` and ``leave`` of each expression that is frequent in a class.
+
+    ``counts`` has the documents of both classes that hold each expression.  Where both counts are within the discount,
+    both classes have only what they share, and ``leave`` of the expression before says all there is to say.
+    """
+    kept = [F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in ("ordinary", "toxic")]
+    inner = (counts.filter("part != ''").groupBy(F.expr("left(part, char_length(part) - 1)").alias("before"))
+             .agg(*[(F.sum(k) + DISCOUNT).alias(c) for k, c in zip(kept, ("all_ordinary", "all_toxic"))], (F.sum(F.col("ordinary") + F.col("toxic")) + 1).alias("shared")))
     # what the discount sets free in a context goes to the shared counts; one unit stays for the unseen
-    free, total = {}, {}
-    for parent, (ordinary, toxic, everything) in inner.items():
-        n = np.array([ordinary, toxic]) + DISCOUNT
-        free[parent], total[parent] = DISCOUNT / n, (n, everything + 1)
-    step = {}
-    for part, parent in before.items():
-        n, everything = total[parent]
-        p = np.maximum(np.array(counts[part]) - DISCOUNT, 0) / n + free[parent] * sum(counts[part]) / everything
-        step[part] = float(np.log(p[1] / p[0]))
-    return step | dict.fromkeys(start, 0.0), {u: float(np.log(f[1] / f[0])) for u, f in free.items()}
+    share = (F.col("ordinary") + F.col("toxic")) / F.col("shared") * DISCOUNT
+    step = F.log((kept[1] + share) / F.col("all_toxic")) - F.log((kept[0] + share) / F.col("all_ordinary"))
+    frequent = counts.filter((F.greatest("ordinary", "toxic") > DISCOUNT) | (F.col("part") == "")).withColumn("before", F.expr("left(part, char_length(part) - 1)"))
+    steps_in = frequent.join(inner, "before", "left").select("part", F.when(F.col("part") == "", 0.0).otherwise(step).alias("step"))
+    leaves = inner.select(F.col("before").alias("part"), F.log(F.col("all_ordinary") / F.col("all_toxic")).alias("leave"))
+    return steps_in.join(leaves, "part", "left").select(F.xxhash64("part").alias("hash"), "step", F.coalesce("leave", F.lit(0.0)).alias("leave"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> ToxicityModel:
@@ -124,13 +132,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLE
     spark = docs.sparkSession
     sample = staged(labelled_sample(docs, labels, "toxic", max_rows).repartition(12, "doc_id"), "toxicity-sample")
     counted = F.abs(F.xxhash64("doc_id")) % 3 != 0
-    # what either class holds in no more documents than the discount carries no weight of its own
     counts = (sample.filter(counted).select("text", "label")
               .mapInArrow(_count_expressions, "part string, ordinary long, toxic long")
-              .groupBy("part").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-              .filter(F.greatest("ordinary", "toxic") > DISCOUNT).toPandas())
-    step, leave = _ratios(dict(zip(counts["part"], zip(counts["ordinary"], counts["toxic"]))))
-    model = ToxicityModel(step, leave, np.zeros(3))
+              .groupBy("part").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    ratios = _ratios(staged(counts, "toxicity-counts")).toArrow()
+    model = ToxicityModel(*(ratios.column(c).to_numpy() for c in ("hash", "step", "leave")), np.zeros(3))
+    model.hashes = model.hashes.view(np.uint64)
     shipped = spark.sparkContext.broadcast(model)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +163,7 @@ def toxicity_score(model: ToxicityModel, spark: SparkSession):
     return score
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score stays under ``threshold``, with all their columns."""
     score = toxicity_score(fit_toxicity(docs, labels), docs.sparkSession)
     return docs.filter(score("text") < threshold)
