@@ -11,6 +11,7 @@ from tidewater.operators.latest import change_feed, latest_non_null, scd2_histor
 from tidewater.operators.ranking import global_row_number
 from tidewater.plans.documents import parse_page_selection
 from tidewater.plans.observability import parse_tag_expression
+from tidewater.streaming.core import append_batch
 
 T = dt.datetime
 
@@ -116,3 +117,16 @@ def test_blocked_knn_equals_brute_force(spark):
     found = {(r.query_id, r.item_id) for r in approx}
     assert len(exact & found) / len(exact) >= 0.8
     assert all(r["rank"] <= 5 for r in approx)
+
+
+def test_clustered_files_can_be_skipped(spark, tmp_path):
+    """Rows of one key lie in few of the files, though they arrive in all partitions."""
+    rows = spark.range(4000).select(F.concat(F.lit("p"), F.col("id") % 10).alias("p"), (F.col("id") % 97).alias("r")).repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        append_batch(rows, str(tmp_path), 0, cluster_by=["p", "r"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(str(tmp_path)).groupBy(F.input_file_name()).agg(F.min(F.struct("p", "r")).alias("a"), F.max(F.struct("p", "r")).alias("b")).collect()
+    assert len(files) == 8
+    assert sum(f.a <= ("p3", 50) <= f.b for f in files) <= 2

@@ -14,6 +14,9 @@ not put its rows into a single task.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -483,23 +486,42 @@ def parse_tag_expression(expr: str) -> list[list[tuple[str, str]]]:
     return groups
 
 
-def build_tags_lookup(spark: SparkSession, registry: DataFrame, expr: str, ids: list[str] | None = None) -> DataFrame:
-    """Pipeline ids matching a tag expression (AND inside a group, OR between groups) or listed explicitly.
+def match_tags(spark: SparkSession, pairs: DataFrame, expr: str) -> DataFrame:
+    """Ids whose tags match an expression: all terms of a group, in any group.
 
-    The expression is a parameter (a few terms); it becomes a small frame of terms that is
-    joined to the tag pairs, so the matching itself runs in Spark.
+    ``pairs`` has ``tag_key``, ``tag_value`` and ``pipeline_id``.  The expression is a parameter of a few terms; these become
+    a small frame that is joined to the pairs, so the matching itself runs in Spark.
     """
     groups = parse_tag_expression(expr)
     term_rows = [(gi, len(set(g)), k, v) for gi, g in enumerate(groups) for (k, v) in set(g)]
     terms = spark.createDataFrame(term_rows, "group_id int, n_terms int, tag_key string, tag_value string")
-    pairs = registry_tag_pairs(registry)
-    matched = (pairs.join(F.broadcast(terms), ["tag_key", "tag_value"])
-               .groupBy("group_id", "n_terms", "pipeline_id")
-               .agg(F.count_distinct("tag_key", "tag_value").alias("hits"))
-               .filter(F.col("hits") == F.col("n_terms")).select("pipeline_id"))
+    return (pairs.join(F.broadcast(terms), ["tag_key", "tag_value"])
+            .groupBy("group_id", "n_terms", "pipeline_id")
+            .agg(F.count_distinct("tag_key", "tag_value").alias("hits"))
+            .filter(F.col("hits") == F.col("n_terms")).select("pipeline_id").distinct())
+
+
+def build_tags_lookup(spark: SparkSession, registry: DataFrame, expr: str, ids: list[str] | None = None) -> DataFrame:
+    """Pipeline ids matching a tag expression (AND inside a group, OR between groups) or listed explicitly."""
     explicit = spark.createDataFrame([(i,) for i in (ids or [])], "pipeline_id string")
     listed = explicit.join(registry.select("pipeline_id"), "pipeline_id", "left_semi")
-    return matched.unionByName(listed).distinct()
+    return match_tags(spark, registry_tag_pairs(registry), expr).unionByName(listed).distinct()
+
+
+def lookup_indexed_tags(spark: SparkSession, index: DataFrame, registry: DataFrame, expr: str, now: datetime,
+                        max_age_hours: int = 24) -> DataFrame:
+    """Pipeline ids that match a tag expression, and whether the ``index`` or the ``registry`` answered.
+
+    The stored index answers while its age in whole hours is at most ``max_age_hours``.  Only the rows of the tags asked
+    for are read then.  An older or empty index is not used.
+    """
+    age = F.floor((F.unix_seconds(F.lit(now).cast("timestamp")) - F.unix_seconds(F.max("last_updated"))) / 3600)
+    hours = index.agg(age.alias("hours")).first()["hours"]
+    if hours is None or hours > max_age_hours:
+        return match_tags(spark, registry_tag_pairs(registry), expr).withColumn("source", F.lit("registry"))
+    keys = sorted({key for group in parse_tag_expression(expr) for key, _ in group})
+    asked = index.filter(F.col("tag_key").isin(keys)).select("tag_key", "tag_value", F.explode("pipeline_ids").alias("pipeline_id"))
+    return match_tags(spark, asked, expr).withColumn("source", F.lit("index"))
 
 
 IMPORT_COLUMNS = ["id", "timestamp", "event_type", "level", "message", "details"]
@@ -621,6 +643,22 @@ def tags_index(spark: SparkSession, root: str, as_of=None, target: str | None =
     return overwrite_table(build_tags_index(reg, as_of), target)
 
 
+def tags_index_lookup(spark: SparkSession, root: str, expr: str = "Env:prod;tier:T0,sla:24h;owner",
+                      as_of: datetime = datetime(2027, 1, 1, 0, 30),
+                      lookups: tuple[datetime, ...] = (datetime(2027, 1, 2, 0, 30), datetime(2027, 1, 3, 0, 30)),
+                      target: str | None = None) -> DataFrame:
+    """Index the pipelines fetched before ``as_of``, then look an expression up at several times."""
+    from tidewater.session import work_dir
+    from tidewater.sources.tables import overwrite_table
+    registry = read_table(spark, root, "pipeline_registry")
+    known = build_tags_index(registry.filter(F.col("fetched_at") < F.lit(as_of).cast("timestamp")), as_of)
+    index = overwrite_table(known.repartitionByRange("tag_key").sortWithinPartitions("tag_key", "tag_value"),
+                            target or work_dir(spark, "tables", "pipeline_tags_index"))
+    found = [lookup_indexed_tags(spark, index, registry, expr, now).select(F.lit(now).cast("timestamp").alias("lookup_time"), "pipeline_id", "source")
+             for now in lookups]
+    return reduce(DataFrame.unionByName, found)
+
+
 def tags_lookup(spark: SparkSession, root: str, expr: str = "env:prod,tier:T0;team:growth",
                 ids: list[str] | None = None) -> DataFrame:
     return build_tags_lookup(spark, read_table(spark, root, "pipeline_registry"), expr, ids)
@@ -1070,3 +1108,16 @@ WITH e AS ({_TAG_ENTRIES_SQL})
 UNION
 SELECT pipeline_id FROM e WHERE k = 'team' AND v = 'growth'
 """
+
+# The default lookups of tags_index_lookup: the first finds a fresh index, the second an old one.
+TAGS_INDEX_LOOKUP_SQL = f"""
+WITH e AS ({_TAG_ENTRIES_SQL}),
+found AS (
+  SELECT pipeline_id FROM e WHERE (k = 'Env' AND v = 'prod') OR (k = 'owner' AND v = '')
+  UNION
+  (SELECT pipeline_id FROM e WHERE k = 'tier' AND v = 'T0' INTERSECT SELECT pipeline_id FROM e WHERE k = 'sla' AND v = '24h'))
+SELECT TIMESTAMP '2027-01-02 00:30:00' AS lookup_time, pipeline_id, 'index' AS source
+FROM found JOIN pipeline_registry USING (pipeline_id) WHERE fetched_at < TIMESTAMP '2027-01-01 00:30:00'
+UNION ALL
+SELECT TIMESTAMP '2027-01-03 00:30:00', pipeline_id, 'registry' FROM found
+"""

@@ -72,13 +72,15 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, query_name: str
 
 # ---- append tables ----------------------------------------------------------------------------
 
-def append_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] | None = None) -> None:
+def append_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] | None = None,
+                 cluster_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``<table>/batch=<batch_id>`` (overwrite: replay-safe).
 
-    ``sort_by`` clusters rows inside each file (no extra shuffle), so row-group statistics
-    prune reads that filter on those columns.
+    ``sort_by`` sorts rows inside each file without a shuffle.  ``cluster_by`` gives every file a range of those columns
+    as well, so that a reader of few values skips most files by their statistics.
     """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out = df.repartitionByRange(*cluster_by) if cluster_by else df
+    out = out.sortWithinPartitions(*(cluster_by or sort_by)) if cluster_by or sort_by else out
     out.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
 

@@ -305,7 +305,7 @@ class EventLogBatch:
         try:
             if "bronze" in self.outputs:
                 out = with_comments(obs.bronze_columns(bronze), obs.BRONZE_COMMENTS)
-                append_batch(out, self.t.path("bronze"), batch_id, sort_by=obs.RUN_KEYS)
+                append_batch(out, self.t.path("bronze"), batch_id, cluster_by=obs.RUN_KEYS)
             if "errors" in self.outputs:
                 append_batch(obs.build_events_errors(bronze), self.t.path("errors"), batch_id)
             if "warnings" in self.outputs:
