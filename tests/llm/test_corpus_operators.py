@@ -157,6 +157,25 @@ def test_sketches_never_rule_out_a_link():
         assert bits <= len(np.setxor1d(a, b))
 
 
+def test_connected_joins_chains_and_stars(spark):
+    chain, star = [(i, i + 1) for i in range(20)], [(500, i) for i in (*range(400, 450), *range(600, 650))]
+    rows = chain + star + [(7, 7), (901, 900), (901, 900)]
+    found = {r.node: r.root for r in near_dups.connected(spark.createDataFrame(rows, "a long, b long")).collect()}
+    assert found == {**{i: 0 for i in range(1, 21)}, **{i: 400 for i in (*range(401, 450), 500, *range(600, 650))}, 901: 900}
+    assert near_dups.connected(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_near_duplicates_in_one_large_group(spark):
+    """Most rows are copies of one text, whole or with one new word, and some have no id."""
+    base = sentence(1, 80).split()
+    texts = [" ".join(base)] * 300 + [" ".join(base[:i % 80] + [f"new{i}"] + base[i % 80 + 1:]) for i in range(300)]
+    texts += [sentence(50 + i, 80) for i in range(50)]
+    rows = [(None if i in (3, 620) else i, t) for i, t in enumerate(texts)]
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert len(found) == 650 and len({r.group for r in found}) == 51
+    assert all(r.component_id == (0 if r.doc_id < 600 else r.doc_id) for r in found if r.doc_id is not None)
+
+
 def test_drop_near_duplicates_odd_rows(docs):
     kept = near_dups.drop_near_duplicates(docs)
     ids = Counter(r.doc_id for r in kept.collect())

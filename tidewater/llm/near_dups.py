@@ -16,8 +16,11 @@ Groups of copies can be huge, so pairs are never spelled out within a group:
   compared with all nodes of other groups, so no link between different groups is lost.  Many of them may be just
   below the wanted similarity, so each set also has a parity sketch: shingles are dealt to ``SKETCH_BITS`` bits, and
   each flips its bit.  Two sketches never differ in more bits than their sets do in shingles, so a join that
-  rules out pairs by their sketches loses no link.  A pair that meets under several keys counts in its first chunk.  The bound is close for sets of up to some hundred shingles and
-  grows loose beyond a few thousand, where more pairs are left to the full comparison.
+  rules out pairs by their sketches loses no link.  A pair that meets under several keys counts in its first chunk.
+  The bound is close for sets of up to some hundred shingles and grows loose beyond a few thousand, where more pairs
+  are left to the full comparison.
+
+One text, node or group may hold a large part of all rows, so joins on these deal its rows to many tasks.
 
 A text without words has no shingles and is linked with nothing, null texts included.  Rows that share an id
 are separate documents with that id.
@@ -43,6 +46,7 @@ RADIUS = 2 * CHUNKS - 1
 BITS = 12                # of each value, so that a chunk fits a 64-bit integer
 SKETCH_BITS = 1024
 PIVOT_ROUNDS = 6         # at most; they end with the first that finds no link
+BLOCKS = 256             # for the rows of one value in a join
 
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, VALUES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -173,37 +177,56 @@ def first_meeting() -> Column:
     return ~F.exists(earlier, lambda x: x)
 
 
+def dealt_join(rows: DataFrame, facts: DataFrame, on: str, by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``facts``, which has one row for each value of ``on``.
+
+    One value may belong to a large part of all rows.  The rows of a value are dealt to ``BLOCKS`` blocks by a hash
+    of ``by``, and its fact is copied to those blocks that have rows, so no task gets more than a block of them.
+    """
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64(by), F.lit(BLOCKS)))
+    copies = rows.select(on, "_block").distinct().join(facts, on)
+    return rows.join(copies, [on, "_block"], how).drop("_block")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has a single ``b``, which is itself no ``a``."""
+    ends = edges.select(F.col("a").alias("node"), "b").union(edges.select("b", F.lit(None).cast("long")))
+    open_ends = ends.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.count_if(F.isnull("b")).alias("centre"))
+    return not open_ends.agg(F.count_if(F.expr("low is not null and (low < high or centre > 0)"))).first()[0]
+
+
 def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (a, b).
+    """``node`` and ``root``, the smallest node it is connected with, for every other node of ``edges`` (a, b).
 
     Each round links all neighbours of a node to the smallest of them, first the larger neighbours and then the
     smaller ones, until only stars are left.
     """
     edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "edges")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = dealt_join(both, least, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
+        small = dealt_join(large, least, "a", "b").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
         edges = staged(small.union(least.select("a", "least")).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    side = lambda df, s: df.select(*(F.col(c).alias(c if c == s else f"{c}_{s}") for c in df.columns)).withColumnRenamed(f"node_{s}", s)
-    near = (pairs.join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
-            .filter(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-            .filter(signature_distance("signature_a", "signature_b") <= RADIUS)
-            .select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n")))
-    shared = shared_shingles("shingles_a", "shingles_b")
-    compared = near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select("a", "b", "n", shared.alias("shared"))
-    return compared.filter(100 * F.col("shared") >= percent * (F.col("n") - F.col("shared"))).select("a", "b")
+    """Those of ``pairs`` (a, root_a, b, root_b) whose full shingle sets are similar enough."""
+    def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+        for end, other in ("ab", "ba"):
+            own = facts.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in facts.columns if c != "node"))
+            pairs = dealt_join(pairs, own, end, other)
+        return pairs
+
+    pairs = staged(pairs, "pairs")
+    near = staged(with_both(pairs, nodes)
+                  .filter(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+                  .filter(signature_distance("signature_a", "signature_b") <= RADIUS)
+                  .select(*pairs.columns, (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n")), "near")
+    compared = with_both(near, sets).select(*near.columns, shared_shingles("shingles_a", "shingles_b").alias("shared"))
+    return compared.filter(100 * F.col("shared") >= percent * (F.col("n") - F.col("shared"))).select(*pairs.columns)
 
 
 def _grouped(members: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -212,6 +235,15 @@ def _grouped(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``roots`` after groups that ``links`` connect have become one."""
+    joined = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    if roots is None:
+        return joined
+    moved = dealt_join(roots, joined.select(F.col("node").alias("root"), F.col("root").alias("new_root")), "root", "node", "left")
+    return staged(moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(joined), "roots")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``group`` of every row of ``docs``.
 
@@ -221,9 +253,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = texts(docs).withColumn("text_hash", F.xxhash64("text"))
     profile = staged(docs.mapInArrow(_profile(width), "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary, chunks array<long>, sketch array<long>"), "profiles")
     nodes = staged(profile.filter("n_shingles > 0").groupBy("set_key")
-                   .agg(F.min("doc_id").alias("smallest"), F.min("text_hash").alias("text_hash"),
+                   .agg(F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("example"),
                         F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
-                         F.min("chunks").alias("chunks"), F.min("sketch").alias("sketch"))
+                        F.min("chunks").alias("chunks"), F.min("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
     shared_keys = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).filter("low < high")
@@ -231,8 +263,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     meets = staged(members.groupBy("node").agg(F.sum("size").alias("meets")), "meets")
     members = members.select("key", "node").join(meets, "node")
     active = nodes.join(meets, "node", "left_semi")
-    sets = staged(docs.join(active.select("text_hash"), "text_hash", "left_semi").select("text")
-                  .mapInArrow(_shingle_sets(width), "set_key binary, shingles binary")
+    example = active.select("example.*")
+    sets = staged(docs.join(example, docs["doc_id"].eqNullSafe(example["doc_id"]) & (docs["text_hash"] == example["text_hash"]), "left_semi")
+                  .select("text").mapInArrow(_shingle_sets(width), "set_key binary, shingles binary")
                   .join(active.select("set_key", "node"), "set_key").dropDuplicates(["node"]).select("node", "shingles"), "sets")
     described = nodes.select("node", "n_shingles", "signature")
 
@@ -243,12 +276,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         grouped = _grouped(members, roots)
         rank = F.xxhash64("node", F.lit(turn)) if turn else F.struct("meets", "node")
         mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.max_by("node", rank).alias("pivot")).filter("low < high")
+                                           F.max_by(F.struct(F.col("node").alias("b"), F.col("root").alias("root_b")), rank)
+                                           .alias("pivot")).filter("low < high")
         if turn is not None:
-            pivots = grouped.select("node", F.col("root").alias("pivot_root")).distinct().withColumnRenamed("node", "pivot")
-            met = (grouped.join(mixed.select("key", "pivot"), "key").join(pivots, "pivot").filter("root != pivot_root")
-                   .groupBy("node", "pivot").count())
-            pairs = met.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).withColumnRenamed("node", "a")
+            met = (grouped.join(mixed.select("key", "pivot"), "key").filter("root != pivot.root_b")
+                   .groupBy("node", "root", "pivot").count())
+            pairs = (met.groupBy("node", "root").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+                     .select(F.col("node").alias("a"), F.col("root").alias("root_a"), "pivot.*"))
         else:
             grouped = grouped.join(mixed.select("key"), "key", "left_semi")
             sizes = grouped.groupBy("key", "root").count()
@@ -258,20 +292,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             outside = inside.join(largest, "key").filter("root != largest").select(
                 "key", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_b").alias("n_a"),
                 F.col("chunks_b").alias("chunks_a"), F.col("sketch_b").alias("sketch_a"))
-            pairs = (outside.join(inside, "key").filter((F.col("root") != F.col("root_a")) & may_link(percent) & first_meeting())
-                     .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
-        found = staged(_links(pairs, described, sets, percent), "links")
+            both = (outside.join(inside, "key").filter((F.col("root") != F.col("root_a")) & may_link(percent) & first_meeting())
+                    .select(F.struct("a", "root_a").alias("one"), F.struct(F.col("node").alias("a"), F.col("root").alias("root_a")).alias("other")))
+            pairs = (both.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")).distinct()
+                     .select("one.*", F.col("other.a").alias("b"), F.col("other.root_a").alias("root_b")))
+        found = _links(pairs, described, sets, percent).select("root_a", "root_b").distinct()
+        found = staged(found, "links")
         new = not found.isEmpty()
         if new:
-            links = found if roots is None else found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-            roots = connected(links)
+            roots = _merged(roots, found)
         if turn is None:
             break
         turn = next(turns, None) if new else None
-    ids = _grouped(nodes.select("node", "set_key", "smallest"), roots)
+    ids = staged(_grouped(nodes.select("node", "set_key", "smallest"), roots), "groups")
     component = ids.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = ids.join(component, "root").select("set_key", "component_id", F.col("root").alias("group"))
-    return (profile.join(groups, "set_key", "left")
+    groups = dealt_join(ids, component, "root", "node").select("set_key", "component_id", F.col("root").alias("group"))
+    return (dealt_join(profile.select("doc_id", "text_hash", "n_shingles", "set_key"), groups, "set_key", "doc_id", "left")
             .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group"))
 
 
