@@ -11,7 +11,7 @@ Groups of copies can be huge, so pairs are never spelled out within a group:
 * equal sets are one node from the start;
 * nodes under a key are first compared with one of them, the pivot, each node with its best pivot only.  The first
   pivot is the node that meets the most others, as the least edited copy of a text does; others follow as long as
-  that finds links;
+  that finds many links;
 * what is left are keys whose nodes lie in several groups.  There, nodes outside the key's largest group are
   compared with all nodes of other groups, so no link between different groups is lost.  Many of them may be just
   below the wanted similarity, so each set also has a parity sketch: shingles are dealt to ``SKETCH_BITS`` bits, and
@@ -45,7 +45,8 @@ VALUES = CHUNKS * WIDTH
 RADIUS = 2 * CHUNKS - 1
 BITS = 12                # of each value, so that a chunk fits a 64-bit integer
 SKETCH_BITS = 1024
-PIVOT_ROUNDS = 6         # at most; they end with the first that finds no link
+PIVOT_ROUNDS = 6         # at most
+WORTHWHILE = 0.01        # links per node that a pivot round must find for another to follow
 BLOCKS = 256             # for the rows of one value in a join
 
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -269,7 +270,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .join(active.select("set_key", "node"), "set_key").dropDuplicates(["node"]).select("node", "shingles"), "sets")
     described = nodes.select("node", "n_shingles", "signature")
 
-    roots = None
+    roots, active_nodes = None, meets.count()
     turns = iter(range(PIVOT_ROUNDS))
     turn = next(turns)
     while True:
@@ -298,12 +299,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .select("one.*", F.col("other.a").alias("b"), F.col("other.root_a").alias("root_b")))
         found = _links(pairs, described, sets, percent).select("root_a", "root_b").distinct()
         found = staged(found, "links")
-        new = not found.isEmpty()
+        new = found.count()
         if new:
             roots = _merged(roots, found)
         if turn is None:
             break
-        turn = next(turns, None) if new else None
+        turn = next(turns, None) if new > WORTHWHILE * active_nodes else None
     ids = staged(_grouped(nodes.select("node", "set_key", "smallest"), roots), "groups")
     component = ids.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = dealt_join(ids, component, "root", "node").select("set_key", "component_id", F.col("root").alias("group"))
