@@ -22,6 +22,7 @@ def roots(spark, sf_dir, tmp_path_factory):
     observability.created_runs,
     observability.events_errors,
     observability.event_logs_bronze,
+    observability.events_table_metrics,
 ])
 def test_same_rows_from_one_file_and_from_a_folder(spark, roots, job):
     whole, split = (sorted(map(repr, job(spark, root).collect())) for root in roots)
