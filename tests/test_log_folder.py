@@ -23,6 +23,7 @@ def roots(spark, sf_dir, tmp_path_factory):
     observability.events_errors,
     observability.event_logs_bronze,
     observability.events_table_metrics,
+    observability.events_warnings,
 ])
 def test_same_rows_from_one_file_and_from_a_folder(spark, roots, job):
     whole, split = (sorted(map(repr, job(spark, root).collect())) for root in roots)
