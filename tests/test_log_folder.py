@@ -24,6 +24,7 @@ def roots(spark, sf_dir, tmp_path_factory):
     observability.event_logs_bronze,
     observability.events_table_metrics,
     observability.events_warnings,
+    observability.pipeline_status_silver,
 ])
 def test_same_rows_from_one_file_and_from_a_folder(spark, roots, job):
     whole, split = (sorted(map(repr, job(spark, root).collect())) for root in roots)
