@@ -27,6 +27,7 @@ def roots(spark, sf_dir, tmp_path_factory):
     observability.pipeline_status_silver,
     observability.run_status,
     observability.status_summary,
+    observability.table_status_per_run,
 ])
 def test_same_rows_from_one_file_and_from_a_folder(spark, roots, job):
     whole, split = (sorted(map(repr, job(spark, root).collect())) for root in roots)
