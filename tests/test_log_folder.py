@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tidewater.sources.tables import read_table
-from tidewater.streaming import observability
+from tidewater.streaming import observability, telemetry
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,7 @@ def roots(spark, sf_dir, tmp_path_factory):
     observability.run_status,
     observability.status_summary,
     observability.table_status_per_run,
+    telemetry.telemetry_outbox_delivery,
 ])
 def test_same_rows_from_one_file_and_from_a_folder(spark, roots, job):
     whole, split = (sorted(map(repr, job(spark, root).collect())) for root in roots)
