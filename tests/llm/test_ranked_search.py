@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tidewater.llm import ranked_search
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -48,6 +50,12 @@ def test_same_as_plain_scan(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == plain(docs, queries, 10)
 
 
+def test_index_files_hold_few_shards(spark):
+    docs = spark.range(0, 5 * ranked_search.SHARD_ROWS, 1, 1).selectExpr("id as doc_id", "concat('w', id) as text")
+    files = ranked_search.build_index(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(n for _, n in files) == 5 and max(n for _, n in files) <= ranked_search.FILE_SHARDS
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b", 3)], "doc_id long, text string, score long")

@@ -25,6 +25,7 @@ from tidewater.llm.common import documents, staged, texts, word_numbers
 from tidewater.sources.tables import read_table
 
 SHARD_ROWS, SHARD_BYTES = 4096, 16 << 20      # documents in a shard, and the size of their texts unless one is larger
+FILE_SHARDS = 2                               # index rows in a file, which a task holds in memory together
 SLICE = 4 << 20                               # text that is split into words at once
 BLOCK_TERMS = 500_000                         # terms of the queries that are applied together
 MERGES = 32                                   # groups of tasks whose results are merged first
@@ -60,7 +61,7 @@ def _shard(doc_ids: list[int], found: list[bytes]) -> pa.RecordBatch:
     posting = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1]))) if len(term) else np.empty(0, np.int64)
     times = np.diff(np.append(posting, len(term)))
     terms, first = np.unique(term[posting], return_index=True)
-    blobs = (np.array(doc_ids, np.int64), lengths, terms, np.append(first, len(posting)).astype(np.int64), doc[posting], times.astype(np.int64))
+    blobs = (np.array(doc_ids, np.int64), lengths, terms, np.append(first, len(posting)).astype(np.int64), doc[posting], times.astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array([b.tobytes()], pa.binary()) for b in blobs], [c.split()[0] for c in _SHARD.split(", ")])
 
 
@@ -81,17 +82,17 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame) -> DataFrame:
     """The index, one row per shard.  Rows without an id are left out, for a result could not name them."""
     rows = texts(docs).filter("doc_id is not null").select("doc_id", F.col("text").cast("binary"))
-    return staged(rows.mapInArrow(_build, _SHARD), "ranked-index")
+    return staged(rows.mapInArrow(_build, _SHARD), "ranked-index", FILE_SHARDS)
 
 
 class Shard:
     """Documents of one index row and what each term adds to them, before it is weighted."""
 
     def __init__(self, row: dict, n_docs: int, n_terms: int):
-        arrays = {c: np.frombuffer(row[c], np.int32 if c == "docs" else np.int64) for c in row}
+        arrays = {c: np.frombuffer(row[c], np.int32 if c in ("docs", "times") else np.int64) for c in row}
         self.doc_ids, self.terms, self.first, self.docs = (arrays[c] for c in ("doc_ids", "terms", "first", "docs"))
         size = 100 - 50 + 50 * arrays["lengths"] * n_docs // n_terms
-        times = arrays["times"]
+        times = arrays["times"].astype(np.int64)
         self.part = 1_000_000_000 * times // (1000 * times + 20 * size[self.docs])
         self.most = np.maximum.reduceat(self.part, self.first[:-1]) if len(self.terms) else self.part
 
