@@ -176,3 +176,12 @@ def test_overlapping_logs_equal_their_union(spark, sf_dir, batch_tables, order):
     assert rows(so.read_events_table(spark, t, "errors")) == rows(batch_tables["errors"])
     for name in order:
         assert os.listdir(os.path.join(t.checkpoint_of(name), "commits"))
+
+
+def test_stored_events_have_only_what_tables_need(spark, sf_dir):
+    registry = read_table(spark, sf_dir, "pipeline_registry")
+    t = so.EventLogTables(tempfile.mkdtemp(prefix="el-"))
+    so.run_event_log_pipeline(spark, sf_dir, registry, t, pattern="event_log.parquet", outputs=("bronze",))
+    stored = so.read_appended(spark, t.path("events"))
+    assert stored.schema["origin"].dataType.names == so.ORIGIN_FIELDS
+    assert stored.count() == stored.select("id").distinct().count()
