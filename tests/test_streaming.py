@@ -185,3 +185,11 @@ def test_stored_events_have_only_what_tables_need(spark, sf_dir):
     stored = so.read_appended(spark, t.path("events"))
     assert stored.schema["origin"].dataType.names == so.ORIGIN_FIELDS
     assert stored.count() == stored.select("id").distinct().count()
+
+
+def test_run_status_stores_only_events_of_runs(spark, sf_dir):
+    registry = read_table(spark, sf_dir, "pipeline_registry")
+    t = so.EventLogTables(tempfile.mkdtemp(prefix="el-"))
+    so.run_event_log_pipeline(spark, sf_dir, registry, t, pattern="event_log.parquet", outputs=("run_status",))
+    types = {r.event_type for r in so.read_appended(spark, t.path("events")).select("event_type").distinct().collect()}
+    assert types == {"create_update", "flow_definition", "update_progress"}
