@@ -280,3 +280,20 @@ def test_search_equals_full_scoring(spark):
         got = sorted((r.rank, r.doc_id, r.score) for r in found if r.query_id == query)
         assert np.allclose([s for _, _, s in got], [-s for s, _ in sorted(scores)[:5]])
     assert search.search(docs.limit(0), docs.selectExpr("doc_id as query_id", "text")).count() == 0
+
+
+def test_search_ranks_copies_and_long_texts_exactly(spark):
+    texts = {i: sentence(i % 390, 20 + i % 30) for i in range(900)}     # texts from 390 on are copies
+    texts |= {1000: "window " * 70_000 + "lantern", 1001: "window " * 65_535 + "lantern"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = search.search(docs, docs.filter("doc_id % 100 = 0").selectExpr("doc_id as query_id", "text"), k=7).collect()
+    words = {i: Counter(t.split()) for i, t in texts.items()}
+    size = {i: sum(c.values()) for i, c in words.items()}
+    mean, df = sum(size.values()) / len(size), Counter(w for c in words.values() for w in c)
+    for query in (*range(0, 900, 100), 1000):
+        scores = {i: sum(log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * size[i] / mean))
+                         for w in words[query] if w in c) for i, c in words.items()}
+        best = sorted((i for i in scores if scores[i]), key=lambda i: (-round(scores[i], 9), i))[:7]
+        got = sorted((r.rank, r.doc_id, r.score) for r in found if r.query_id == query)
+        assert [i for _, i, _ in got] == best
+        assert np.allclose([s for _, _, s in got], [scores[i] for i in best], rtol=1e-12)
