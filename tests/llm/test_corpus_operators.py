@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from math import log
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidewater.llm import bpe, language_model, line_dedup, near_dups, packing, quality_model, quality_rules, search, token_files, toxicity
-from tidewater.llm.tokens import tokenizer_path
+from tidewater.llm.tokens import WordEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, row string, `group` long, score double"
 GOOD = "the river runs past an old mill and a quiet field where the road turns to the hills near town"
@@ -297,3 +298,16 @@ def test_search_ranks_copies_and_long_texts_exactly(spark):
         got = sorted((r.rank, r.doc_id, r.score) for r in found if r.query_id == query)
         assert [i for _, i, _ in got] == best
         assert np.allclose([s for _, _, s in got], [scores[i] for i in best], rtol=1e-12)
+
+
+def test_new_words_are_encoded_together():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = WordEncoder(f.read())
+    calls = []
+    words.tokenizer = Mock(wraps=words.tokenizer)
+    text = "It's an Ångström, naïve ǅ e\u0301t\u00e9 <|endoftext|>x 4660 ﬁ ... lantern"
+    for t in (text, text + " new", "odd\u00a0space \x1c here", "", " \n"):
+        calls.append(words.tokenizer.encode_batch_fast.call_count)
+        plain = words.tokenizer.encode(t, add_special_tokens=False).ids
+        assert words.encode(t.encode()) == np.array([*plain, 2], "<u4").tobytes()
+    assert calls[:3] == [0, 1, 2]

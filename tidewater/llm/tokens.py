@@ -39,10 +39,38 @@ class WordEncoder:
         one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = one(" one\n\ttwo  3 ") == one("one") + one("two") + one("3")
         self.known: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(suffix))
+
+    def _together(self, words: list[bytes]) -> list[bytes] | None:
+        """Ids of each word from one call for all of them, which takes half the time of a call for each.
+
+        A byte-level token stands for as many bytes as it has characters, so the sizes of normalized words tell where each word's
+        ids end.  None if they don't fit, as with other vocabularies or where a word holds a rare white space.
+        """
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        if not text.isascii() and self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        sizes = self.sizes[ids]
+        token_ends, word_ends = np.cumsum(sizes), np.cumsum([len(w) for w in text.encode().split(b" ")])
+        if len(word_ends) != len(words) or not len(ids) or not sizes.all() or token_ends[-1] != word_ends[-1]:
+            return None
+        last = np.searchsorted(token_ends, word_ends)
+        if (token_ends[last] != word_ends).any():
+            return None
+        found, ends = ids.tobytes(), (4 * last + 4).tolist()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        found = self._together(words) if words else []
+        if found is None:
+            one_by_one = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            found = [np.array(e.ids, "<u4").tobytes() for e in one_by_one]
+        self.known.update(zip(words, found))
 
     def encode(self, text: bytes, end: int = END_OF_DOCUMENT) -> bytes:
         """Ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
