@@ -311,3 +311,15 @@ def test_new_words_are_encoded_together():
         plain = words.tokenizer.encode(t, add_special_tokens=False).ids
         assert words.encode(t.encode()) == np.array([*plain, 2], "<u4").tobytes()
     assert calls[:3] == [0, 1, 2]
+
+
+def test_plain_words_are_cut_without_the_library():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = WordEncoder(f.read())
+    plain = "It's THE Élan we'LL 'tis don't x2y34 naïve,straße ... ÀÿÖ!? a'b rock'n'roll 'S 'Re ÍÀ5 $%% lanterns"
+    mixed = plain + " ½ ªº <|ENDOFTEXT|> <|endoftext|>. ÷3 İx \x7f \x01a ﬁ e\u0301 漢字! Kelvin\u212a"
+    expected = [np.array([*words.tokenizer.encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in (plain, mixed)]
+    words.tokenizer = Mock(wraps=words.tokenizer)
+    assert words.encode(plain.encode()) == expected[0]
+    assert not words.tokenizer.encode_batch_fast.called
+    assert words.encode(mixed.encode()) == expected[1]

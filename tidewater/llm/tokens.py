@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
+import re
+from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -10,7 +14,20 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
-MEMORY = 500_000         # words whose ids a worker remembers
+MEMORY = 1_000_000       # words and pieces of words whose ids a worker remembers
+FEW = 8                  # words that are not worth cutting first
+
+# How many vocabularies prepare a text for their merges: in lower case, then letters, single digits and signs apart.  The library
+# takes longer for that than for the merges, so plain words are cut here.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+BY_KIND = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+PIECE = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\xFF]+|[0-9]|[^a-z0-9\x80-\xFF]+")
+NOT_PLAIN = r"[^ -~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]"      # all but ASCII and the letters of Latin-1
+# the character that stands for each byte in a vocabulary; a space stays, for it parts the pieces
+BYTE_LEVEL = "".join(chr(b + 162 if 127 <= b <= 160 else 323 if b == 173 else b) for b in range(256))
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,33 +61,40 @@ class WordEncoder:
         self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         for token, i in vocabulary.items():
             self.sizes[i] = len(token.removesuffix(suffix))
+        parts = json.loads(file)
+        self.merges = None       # applies merges to pieces that are cut already
+        if self.by_word and (parts["normalizer"], parts["pre_tokenizer"]) == (LOWER_CASE, BY_KIND):
+            self.merges = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "truncation": None, "padding": None}))
+            special = (f"(?i:{re.escape(t['content'])})" for t in parts["added_tokens"])
+            self.not_plain = re.compile("|".join([NOT_PLAIN, *special]))
 
-    def _together(self, words: list[bytes]) -> list[bytes] | None:
-        """Ids of each word from one call for all of them, which takes half the time of a call for each.
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Cut words into pieces that merges never cross, and encode new pieces in one call.
 
-        A byte-level token stands for as many bytes as it has characters, so the sizes of normalized words tell where each word's
-        ids end.  None if they don't fit, as with other vocabularies or where a word holds a rare white space.
+        A byte-level token stands for as many bytes as it has characters, so the sizes of pieces tell where each one's ids end.
         """
-        text = b" ".join(words).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        if not text.isascii() and self.tokenizer.normalizer is not None:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        sizes = self.sizes[ids]
-        token_ends, word_ends = np.cumsum(sizes), np.cumsum([len(w) for w in text.encode().split(b" ")])
-        if len(word_ends) != len(words) or not len(ids) or not sizes.all() or token_ends[-1] != word_ends[-1]:
-            return None
-        last = np.searchsorted(token_ends, word_ends)
-        if (token_ends[last] != word_ends).any():
-            return None
-        found, ends = ids.tobytes(), (4 * last + 4).tolist()
-        return [found[a:b] for a, b in zip([0, *ends], ends)]
+        cut = list(map(PIECE.findall, b" ".join(words).decode().lower().encode().split(b" ")))
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        if new:
+            text = codecs.charmap_decode(b" ".join(new), "strict", BYTE_LEVEL)[0]
+            ids = np.array(self.merges.encode_batch_fast([text.split(" ")], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            last = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, new))))
+            found, ends = ids.tobytes(), (4 * last + 4).tolist()
+            self.known.update(zip(new, [found[a:b] for a, b in zip([0, *ends], ends)]))
+        self.known.update(zip(words, [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]))
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self._together(words) if words else []
-        if found is None:
-            one_by_one = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            found = [np.array(e.ids, "<u4").tobytes() for e in one_by_one]
-        self.known.update(zip(words, found))
+        if self.merges is not None and len(words) > FEW:
+            others = []
+            if self.not_plain.search(b" ".join(words).decode()):
+                others = [w for w in words if self.not_plain.search(w.decode())]
+            plain = list(set(words).difference(others)) if others else words
+            if plain:
+                self._learn_plain(plain)
+            words = others
+        if words:
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self.known.update(zip(words, [np.array(e.ids, "<u4").tobytes() for e in found]))
 
     def encode(self, text: bytes, end: int = END_OF_DOCUMENT) -> bytes:
         """Ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
@@ -78,7 +102,7 @@ class WordEncoder:
         if not self.by_word:
             return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes() + last
         words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+        new = list(set(words).difference(self.known))
         if new and len(self.known) + len(new) > MEMORY:
             self.known.clear()
             new = list(set(words))
