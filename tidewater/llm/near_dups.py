@@ -206,7 +206,8 @@ def connected(edges: DataFrame) -> DataFrame:
     while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = dealt_join(both, least, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = dealt_join(both, least, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = staged(large.distinct(), "large")       # read three times below
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = dealt_join(large, least, "a", "b").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
         edges = staged(small.union(least.select("a", "least")).distinct(), "edges")
