@@ -7,6 +7,7 @@ from math import log
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -323,3 +324,14 @@ def test_plain_words_are_cut_without_the_library():
     assert words.encode(plain.encode()) == expected[0]
     assert not words.tokenizer.encode_batch_fast.called
     assert words.encode(mixed.encode()) == expected[1]
+
+
+def test_texts_are_encoded_together():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = WordEncoder(f.read())
+    found = ["  The lantern's light, 42 times\n", "", "light 漢字 the Lantern; a harbour keeps seven boats", " \t ", "漢字 <|endoftext|> The\x0b\x0clight"]
+    expected = [np.array([*words.tokenizer.encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in found]
+    words.merges, words.tokenizer = Mock(wraps=words.merges), Mock(wraps=words.tokenizer)
+    assert words.encode_all(pa.array(["cut off", *found]).slice(1)) == expected
+    assert words.merges.encode_batch_fast.call_count == words.tokenizer.encode_batch_fast.call_count == 1
+    assert words.encode_all(pa.array([], pa.string())) == []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import documents, staged, texts
-from tidewater.llm.tokens import END_OF_DOCUMENT, encoder, share_tokenizer, tokenizer_path
+from tidewater.llm.tokens import END_OF_DOCUMENT, TEXTS, encoder, share_tokenizer, tokenizer_path
 
 CAPACITY = 4096
 SLACK = 0.02             # share of a sequence that may stay empty
@@ -54,9 +54,8 @@ def _pack(vocabulary, end: int, capacity: int):
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                               [c.split()[0] for c in PIECES.split(", ")])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                ids = tokens.encode(text, end)
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokens.encode_all(part.column("text"), end)):
                 n, start = len(ids) // 4, 0
                 for length, share in cuts(n, capacity):
                     pieces = open_bins.setdefault(share, [])

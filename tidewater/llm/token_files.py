@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import documents, staging_path, texts
-from tidewater.llm.tokens import END_OF_DOCUMENT, encoder, share_tokenizer, tokenizer_path
+from tidewater.llm.tokens import END_OF_DOCUMENT, TEXTS, encoder, share_tokenizer, tokenizer_path
 
 MASK = 0xA282EAD8
 HEAD = struct.Struct("<QI")
@@ -79,10 +79,9 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end: int = EN
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(file.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                frames = [frame(i, tokens.encode(t, end)) for i, t in
-                          zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist())]
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                frames = list(map(frame, part.column("doc_id").to_pylist(), tokens.encode_all(part.column("text"), end)))
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
