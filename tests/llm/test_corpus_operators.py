@@ -335,3 +335,24 @@ def test_texts_are_encoded_together():
     assert words.encode_all(pa.array(["cut off", *found]).slice(1)) == expected
     assert words.merges.encode_batch_fast.call_count == words.tokenizer.encode_batch_fast.call_count == 1
     assert words.encode_all(pa.array([], pa.string())) == []
+
+
+def test_language_model_reads_tokens_and_learns_by_its_gradient():
+    found = [" The mill\x0b the\n", "", "quiet É a"]
+    hashes, endings, sizes = language_model.token_stream(pa.array(["cut off", *found]).slice(1))
+    tokens = [w for t in found for w in (*t.encode().lower().split(), b"\n")]
+    assert sizes.tolist() == [4, 1, 4] and endings.tolist() == [int.from_bytes(w[-2:], "big") for w in tokens]
+    assert [[a == b for b in hashes] for a in hashes] == [[a == b for b in tokens] for a in tokens]
+
+    classes = np.array([3, 7, 3, 0, 5, 0, 9, 3, 3, 0])
+    model = language_model.ClassModel(np.random.default_rng(1).normal(scale=0.5, size=language_model.ClassModel.size()))
+
+    def loss(flat: np.ndarray) -> float:
+        return -language_model.log10_classes(language_model.ClassModel(flat), classes, np.array([10])).astype(float).mean() * np.log(10)
+
+    seen = np.array([0, *classes[:-1]])[:, None]
+    slope, _ = model.gradient(seen, classes[:, None], np.ones((10, 1), bool), np.zeros((language_model.HIDDEN, 1), np.float32))
+    for at in np.argsort(-np.abs(slope))[::20][:30]:
+        step = np.zeros(len(slope))
+        step[at] = 0.02
+        assert abs((loss(model.flat + step) - loss(model.flat - step)) / 0.04 - slope[at]) < 2e-3
